@@ -108,20 +108,26 @@ def spline_revalue(df: DataFrame, at: dict[str, Column], values: Sequence[str] =
                                for name, x in at.items()}).drop(*mcols)
 
 
-def blend_spreads(moves: DataFrame, weights: DataFrame) -> DataFrame:
+def blend_spreads(moves: DataFrame, weights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Risk-free move plus the weighted sum of spread moves per (portfolio, currency,
-    tenor).  ``weights``: (portfolio, currency, tenor, rating, weight) for the tenors a
-    portfolio has weights at; missing moves and weights count as 0."""
-    m = moves.select(F.col("currency_code").alias("_mc"), F.col("curve_name").alias("rating"),
+    tenor) and any extra ``by`` keys shared by both sides (e.g. the forecast date).
+    ``weights``: (portfolio, currency, tenor, rating, weight) for the tenors a portfolio
+    has weights at; missing moves and weights count as 0."""
+    by = list(by)
+    m = moves.select(*[F.col(b).alias(f"_m_{b}") for b in by],
+                     F.col("currency_code").alias("_mc"), F.col("curve_name").alias("_mr"),
                      F.col("tenor").alias("_mt"), "rate_change")
-    keys = ["lowest_level_portfolio_name", "currency_code", "tenor"]
-    j = weights.join(m, (weights["currency_code"] == m["_mc"]) & (weights["tenor"] == m["_mt"])
-                     & (weights["rating"] == m["rating"]), "left")
-    rf = F.max(F.when(weights["rating"] == "GOVT", F.col("rate_change")))
-    spread = F.round(F.sum(F.when(weights["rating"] != "GOVT",
+    keys = [*by, "lowest_level_portfolio_name", "currency_code", "tenor"]
+    cond = ((F.col("currency_code") == F.col("_mc")) & (F.col("tenor") == F.col("_mt"))
+            & (F.col("rating") == F.col("_mr")))
+    for b in by:
+        cond = cond & (F.col(b) == F.col(f"_m_{b}"))
+    j = weights.join(m, cond, "left")
+    rf = F.max(F.when(F.col("rating") == "GOVT", F.col("rate_change")))
+    spread = F.round(F.sum(F.when(F.col("rating") != "GOVT",
                                   F.coalesce(F.col("weight"), F.lit(0.0))
                                   * F.coalesce(F.col("rate_change"), F.lit(0.0)))), 4)
-    agg = j.groupBy(*[weights[k] for k in keys]).agg(
+    agg = j.groupBy(*keys).agg(
         F.coalesce(rf, F.lit(0.0)).alias("rf_rate_change"),
         F.coalesce(spread, F.lit(0.0)).alias("blended_corporate_spread_change"))
     other = F.lit(0.0)

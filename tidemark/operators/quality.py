@@ -56,22 +56,15 @@ def shock_fallbacks(partial: DataFrame, shocks: DataFrame, avg: DataFrame) -> Da
     parts = []
     for name, sl in (("shocks", shocks), ("avg_shocks", avg)):
         have = sl.select(F.col("currency").alias("_c")).distinct()
-        has_fb = sl.where(F.col("currency") == FALLBACK_CURRENCY).limit(1).select(
-            F.lit(True).alias("_fb"))
+        fb_rows = sl.where(F.col("currency") == FALLBACK_CURRENCY).select(
+            F.count(F.lit(1))).scalar()
         miss = ccys.join(F.broadcast(have), ccys["security_currency"] == have["_c"], "left_anti")
-        parts.append(miss.crossJoin(F.broadcast(
-            spark_one(partial).join(has_fb, how="left")))
-            .select(F.lit(name).alias("input"), "security_currency",
-                    F.lit(FALLBACK_CURRENCY).alias("resolved_currency"),
-                    F.col("_fb").isNull().alias("fallback_missing")))
+        parts.append(miss.select(F.lit(name).alias("input"), "security_currency",
+                                 F.lit(FALLBACK_CURRENCY).alias("resolved_currency"),
+                                 (fb_rows == 0).alias("fallback_missing")))
     return parts[0].unionByName(parts[1])
 
 
-def spark_one(df: DataFrame) -> DataFrame:
-    """A one-row frame in the session of ``df``."""
-    return df.sparkSession.range(1).select(F.lit(1).alias("_one"))
-
-
 def unmapped_keys(partial: DataFrame) -> DataFrame:
     """Exposure keys whose after-tax DV01 became 0 for lack of a portfolio, a tax rate
     or an FX rate; one row per key and missing item."""
@@ -97,13 +90,13 @@ def missing_tenors(partial: DataFrame, shock_slice: DataFrame) -> DataFrame:
            .join(F.broadcast(avail), F.col("security_currency") == F.col("_c"), "left")
            .select(F.coalesce("_c", F.lit(FALLBACK_CURRENCY)).alias("shock_currency"), "tenor")
            .distinct())
-    flags = raw.groupBy("currency", "tenor").agg(
+    flags = raw.groupBy(F.col("currency").alias("_fc"), F.col("tenor").alias("_ft")).agg(
         F.max(F.col("shocks").isNull()).alias("_has_null"))
-    j = exp.join(flags, (exp["shock_currency"] == flags["currency"])
-                 & (exp["tenor"] == flags["tenor"]), "left")
-    miss = j.where(flags["currency"].isNull() | flags["_has_null"])
+    j = exp.join(flags, (F.col("shock_currency") == F.col("_fc"))
+                 & (F.col("tenor") == F.col("_ft")), "left")
+    miss = j.where(F.col("_fc").isNull() | F.col("_has_null"))
     return (miss.groupBy("shock_currency")
-            .agg(F.array_sort(F.collect_set(exp["tenor"])).alias("tenors")))
+            .agg(F.array_sort(F.collect_set("tenor")).alias("tenors")))
 
 
 def incomplete_curves(pairs: DataFrame, partial: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -123,8 +116,9 @@ def unmatched_gamma(partial: DataFrame, hierarchy: DataFrame, gamma: DataFrame)
               .withColumn("portfolio_key", normalize_name("lowest_level_portfolio_name")))
     seg = hierarchy.select("portfolio_key", normalize_name("tam_segment_name").alias("tam_segment"))
     g = groups.join(seg, "portfolio_key", "left")
-    hit = g.join(gamma, (g["tam_segment"] == gamma["gamma_name"])
-                 & (g["security_currency"] == gamma["currency"]), "left_anti")
+    gk = gamma.select(F.col("gamma_name").alias("_gn"), F.col("currency").alias("_gc"))
+    hit = g.join(gk, (F.col("tam_segment") == F.col("_gn"))
+                 & (F.col("security_currency") == F.col("_gc")), "left_anti")
     return hit.select("security_currency", "lowest_level_portfolio_name", "legal_id", "tam_segment")
 
 

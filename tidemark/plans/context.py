@@ -27,14 +27,13 @@ def context_frame(dim_members: DataFrame, run_date: dt.date) -> DataFrame:
     dates = date_members(dim_members)
     run = dates.where(F.col("member_key") == date_key(run_date)).select(
         F.col("member_key").alias("date_key"), "calendar_date", "previous_quarter_end_date")
-    forecast = (dates.where(F.col("forecast_seq").isNotNull()
-                            & (F.col("calendar_date") <= F.lit(run_date)))
-                .agg(F.max_by(F.struct("member_key", "calendar_date", "forecast_seq"),
-                              F.col("calendar_date")).alias("f"))
-                .select(F.col("f.member_key").alias("forecast_date_key"),
-                        F.col("f.calendar_date").alias("forecast_date"),
-                        F.col("f.forecast_seq").alias("forecast_seq")))
-    return run.crossJoin(forecast)
+    f = (dates.where(F.col("forecast_seq").isNotNull()
+                     & (F.col("calendar_date") <= F.lit(run_date)))
+         .select(F.max_by(F.struct("member_key", "calendar_date", "forecast_seq"),
+                          F.col("calendar_date"))).scalar())
+    return run.select("*", f["member_key"].alias("forecast_date_key"),
+                      f["calendar_date"].alias("forecast_date"),
+                      f["forecast_seq"].alias("forecast_seq"))
 
 
 @dataclass(frozen=True)

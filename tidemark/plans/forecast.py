@@ -226,8 +226,8 @@ def model_inputs_of(inp: ForecastInputs) -> DataFrame:
 
 
 def interpolated_impacts_of(grid: DataFrame, blended: DataFrame, boundary: str = "natural",
-                            normalize_keys: bool = False) -> DataFrame:
-    b = blended.select(F.col("lowest_level_portfolio_name").alias("_bp"),
+                            normalize_keys: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
+    b = blended.select(*by, F.col("lowest_level_portfolio_name").alias("_bp"),
                        F.col("currency_code").alias("_bc"), F.col("tenor").alias("_bt"),
                        "total_rate_change_base", "total_rate_change_down50",
                        "total_rate_change_up50")
@@ -243,7 +243,7 @@ def interpolated_impacts_of(grid: DataFrame, blended: DataFrame, boundary: str =
     j = j.withColumns({"interp_category": classify_contains(F.col("model_input"), CATEGORY_RULES),
                        "balance_sheet_component_name": F.lit("Net"),
                        "ifrs_earnings_component_name": F.lit("OCI")})
-    return (j.groupBy(*KEY, "interp_category", "tenor")
+    return (j.groupBy(*by, *KEY, "interp_category", "tenor")
             .agg(F.sum("_ib").alias("interp_base"), F.sum("_id").alias("interp_down50"),
                  F.sum("_iu").alias("interp_up50")))
 
@@ -255,16 +255,16 @@ def quantize(c, precision: int = 28, scale: int = 15):
     return F.coalesce(d, F.lit(0).cast(f"decimal({precision},{scale})"))
 
 
-def forecast_sensitivities_of(impacts: DataFrame) -> DataFrame:
-    s = impacts.groupBy(*KEY).agg(F.sum("interp_base").alias("_b"),
+def forecast_sensitivities_of(impacts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    s = impacts.groupBy(*by, *KEY).agg(F.sum("interp_base").alias("_b"),
                                   F.sum("interp_up50").alias("_u"),
                                   F.sum("interp_down50").alias("_d"))
     rows = F.array(F.struct(F.lit(SCENARIO_UP).alias("scenario"),
                             (F.col("_u") - F.col("_b")).alias("_x")),
                    F.struct(F.lit(SCENARIO_DOWN).alias("scenario"),
                             (F.col("_d") - F.col("_b")).alias("_x")))
-    return s.select(*KEY, F.inline(rows)).select(*KEY, "scenario",
-                                                 quantize(F.col("_x")).alias("amount"))
+    return s.select(*by, *KEY, F.inline(rows)).select(*by, *KEY, "scenario",
+                                                       quantize(F.col("_x")).alias("amount"))
 
 
 def average_stress(stress: DataFrame) -> DataFrame:
@@ -276,14 +276,16 @@ def average_stress(stress: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("rows")))
 
 
-def daily_capital_of(inp: ForecastInputs, sens: DataFrame) -> DataFrame:
+def daily_capital_of(inp: ForecastInputs, sens: DataFrame, by: tuple[str, ...] = ()
+                     ) -> DataFrame:
     down = sens.where(F.col("scenario") == SCENARIO_DOWN)
     avg = average_stress(inp.stress).select(F.col("currency").alias("_sc"), "avg_shocks_bps")
     j = down.join(F.broadcast(avg), F.col("currency_code") == F.col("_sc"), "left")
     ec = (-F.col("amount").cast("double") * F.abs(F.col("avg_shocks_bps"))
           / F.lit(CAPITAL_SHOCK_BP))
+    fdate = F.col("forecast_date") if "forecast_date" in by else F.lit(inp.forecast_date)
     return j.select(*KEY, F.coalesce(ec, F.lit(0.0)).alias("ir_ec_down"),
-                    F.lit(inp.forecast_date).alias("forecast_date"),
+                    fdate.alias("forecast_date"),
                     F.lit(inp.context.quarter_end).alias("reporting_date"),
                     F.lit(inp.context.run_date).alias("run_date"))
 
@@ -577,26 +579,24 @@ def capital_by_currency(spark: SparkSession, tables_dir: str | Tables,
         F.count(F.lit(1)).alias("rows"))
 
 
-def curve_dates_after(spark: SparkSession, tables_dir: str | Tables,
-                      run_date: str | dt.date | None = None) -> tuple[RunContext, list[dt.date]]:
-    t = tables(spark, tables_dir)
-    ctx = resolve_context(t.dim_members, run_date)
-    dates = [r[0] for r in t.par_curves.where(F.col("reporting_date") > F.lit(ctx.quarter_end))
-             .select("reporting_date").distinct().collect()]
-    return ctx, sorted(dates)
-
-
 def daily_capital_backfill(spark: SparkSession, tables_dir: str | Tables,
                            run_date: str | dt.date | None = None) -> DataFrame:
-    """The forecast for every curve date after the quarter end, as one set."""
-    _, dates = curve_dates_after(spark, tables_dir, run_date)
+    """The forecast for every curve date after the quarter end, in one plan: the
+    date-independent grid is built once and revalued under each date's blended moves,
+    with the forecast date carried as a key column."""
+    from tidemark.plans.diagnostics import curve_moves_history
     t = tables(spark, tables_dir)
-    parts = [_run(spark, t, run_date=run_date, forecast_date=d, validate=False).daily_capital()
-             for d in dates]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    run = ForecastRun(spark, t, run_date=run_date, validate=False)
+    inp = run.inputs
+    moves = curve_moves_history(spark, t, run_date).withColumnRenamed("reporting_date",
+                                                                      "forecast_date")
+    dates = [r[0] for r in moves.select("forecast_date").distinct().collect()]
+    by = ("forecast_date",)
+    weights = portfolio_weights(inp.hierarchy, inp.weights).withColumn(
+        "forecast_date", F.explode(F.array(*[F.lit(d) for d in sorted(dates)])))
+    blended = C.blend_spreads(moves, weights, by=by)
+    imp = interpolated_impacts_of(run.sensitivity_grid(), blended, by=by)
+    return daily_capital_of(inp, forecast_sensitivities_of(imp, by=by), by=by)
 
 
 def capital_day_over_day(spark: SparkSession, tables_dir: str | Tables,

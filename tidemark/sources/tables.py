@@ -6,6 +6,8 @@ Each input is one Parquet dataset under a tables directory, named after the tabl
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Tenor columns of the exposure feed: ``dv01_<months>m``.
@@ -63,6 +65,17 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def read_stream(self, name: str) -> DataFrame:
+        """The table as a file stream.  A table stored as a single file is streamed from
+        its folder, restricted to that file name."""
+        path = self.path(name)
+        schema = self.read(name).schema
+        reader = self.spark.readStream.schema(schema)
+        if "://" not in path and os.path.isfile(path):
+            folder, base = os.path.split(path)
+            return reader.option("pathGlobFilter", base).parquet(folder)
+        return reader.parquet(path)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in EXPECTED_COLUMNS:
             return self.read(name)
