@@ -184,11 +184,15 @@ def portfolio_weights(hierarchy: DataFrame, weights: DataFrame) -> DataFrame:
     ratings per tenor that has any weight, gaps 0."""
     w = clean_weights(weights)
     tiers = assign_tiers(portfolio_segments(hierarchy), w).where(F.col("tier") != "none")
-    pw = (tiers.select("lowest_level_portfolio_name", "currency_code", "weight_segment")
-          .distinct()
-          .join(w.withColumnRenamed("currency_code", "_wc"),
-                F.col("weight_segment") == F.col("segment"), "inner"))
-    # The fallback tier is matched on the segment name alone.
+    chosen = tiers.select("lowest_level_portfolio_name", "currency_code", "weight_segment",
+                          "tier").distinct()
+    wk = w.withColumnRenamed("currency_code", "_wc")
+    own = chosen.where(F.col("tier") == "own").join(
+        wk, (F.col("weight_segment") == F.col("segment")) & (F.col("currency_code") == F.col("_wc")))
+    rf = chosen.where(F.col("tier") == "risk_free").join(
+        wk, F.col("weight_segment") == F.col("segment"))
+    pw = own.unionByName(rf)
+    # The own tier matches (segment, currency); the fallback tier the segment name alone.
     cells = pw.groupBy("lowest_level_portfolio_name", "currency_code", "tenor", "rating").agg(
         F.sum("weight").alias("weight"))
     tenors = cells.select("lowest_level_portfolio_name", "currency_code", "tenor").distinct()
@@ -431,32 +435,48 @@ def forecast_inputs(spark: SparkSession, tables_dir: str | Tables,
     return out
 
 
+def _stage_dir(spark, stage_dir, write, name):
+    if not write:
+        return None
+    return stage_dir or sinks.workspace(spark, name)
+
+
 def curve_moves(spark: SparkSession, tables_dir: str | Tables,
                 run_date: str | dt.date | None = None,
-                forecast_date: str | dt.date | None = None) -> DataFrame:
-    """Par-curve moves in bp between the forecast date and the quarter end."""
+                forecast_date: str | dt.date | None = None,
+                stage_dir: str | None = None, write: bool = True) -> DataFrame:
+    """Par-curve moves in bp between the forecast date and the quarter end; saved as one
+    audited load of its stage table unless ``write=False``."""
     return _run(spark, tables_dir, run_date=run_date, forecast_date=forecast_date,
+                stage_dir=_stage_dir(spark, stage_dir, write, "curve-moves"),
                 validate=False).curve_moves()
 
 
 def blended_moves(spark: SparkSession, tables_dir: str | Tables,
                   run_date: str | dt.date | None = None,
-                  forecast_date: str | dt.date | None = None) -> DataFrame:
+                  forecast_date: str | dt.date | None = None,
+                  stage_dir: str | None = None, write: bool = True) -> DataFrame:
     """Risk-free plus weighted spread move per portfolio, currency and tenor."""
     return _run(spark, tables_dir, run_date=run_date, forecast_date=forecast_date,
+                stage_dir=_stage_dir(spark, stage_dir, write, "blended-moves"),
                 validate=False).blended_moves()
 
 
 def model_inputs(spark: SparkSession, tables_dir: str | Tables,
-                 run_date: str | dt.date | None = None) -> DataFrame:
+                 run_date: str | dt.date | None = None,
+                 stage_dir: str | None = None, write: bool = True) -> DataFrame:
     """Model-ready sensitivities of the latest submission, keyed to the hierarchy."""
-    return _run(spark, tables_dir, run_date=run_date, validate=False).model_inputs()
+    return _run(spark, tables_dir, run_date=run_date, validate=False,
+                stage_dir=_stage_dir(spark, stage_dir, write, "model-inputs")).model_inputs()
 
 
 def sensitivity_grid(spark: SparkSession, tables_dir: str | Tables,
-                     run_date: str | dt.date | None = None) -> DataFrame:
+                     run_date: str | dt.date | None = None,
+                     stage_dir: str | None = None, write: bool = True) -> DataFrame:
     """The seven-shock grid per key, model input and tenor bucket, as written."""
-    return _run(spark, tables_dir, run_date=run_date, validate=False).sensitivity_grid()
+    return _run(spark, tables_dir, run_date=run_date, validate=False,
+                stage_dir=_stage_dir(spark, stage_dir, write, "sensitivity-grid")
+                ).sensitivity_grid()
 
 
 def sensitivity_grid_reconciled(spark: SparkSession, tables_dir: str | Tables,
@@ -468,9 +488,11 @@ def sensitivity_grid_reconciled(spark: SparkSession, tables_dir: str | Tables,
 
 def interpolated_impacts(spark: SparkSession, tables_dir: str | Tables,
                          run_date: str | dt.date | None = None,
-                         forecast_date: str | dt.date | None = None) -> DataFrame:
+                         forecast_date: str | dt.date | None = None,
+                         stage_dir: str | None = None, write: bool = True) -> DataFrame:
     """Spline-interpolated value impact of today's blended moves (natural spline)."""
     return _run(spark, tables_dir, run_date=run_date, forecast_date=forecast_date,
+                stage_dir=_stage_dir(spark, stage_dir, write, "interpolated-impacts"),
                 validate=False).interpolated_impacts()
 
 
@@ -484,9 +506,11 @@ def interpolated_impacts_not_a_knot(spark: SparkSession, tables_dir: str | Table
 
 def forecast_sensitivities(spark: SparkSession, tables_dir: str | Tables,
                            run_date: str | dt.date | None = None,
-                           forecast_date: str | dt.date | None = None) -> DataFrame:
+                           forecast_date: str | dt.date | None = None,
+                           stage_dir: str | None = None, write: bool = True) -> DataFrame:
     """Value change per key for the +50 and -50 bp scenarios against the base move."""
     return _run(spark, tables_dir, run_date=run_date, forecast_date=forecast_date,
+                stage_dir=_stage_dir(spark, stage_dir, write, "forecast-sensitivities"),
                 validate=False).forecast_sensitivities()
 
 
