@@ -206,7 +206,39 @@ SELECT scenario_name,
 FROM gam_sensitivities WHERE scenario_name IS NOT NULL GROUP BY scenario_name
 """
 
+EXPOSURE_BY_CURRENCY_TENOR_SQL = "WITH " + _HEDGE + """
+SELECT security_currency, asset_holding, tenor, sum(partial_dv01) AS partial_dv01,
+       sum(total_dv01) AS total_dv01, count(*) AS positions
+FROM partial GROUP BY ALL
+"""
+
+FX_SNAPSHOT_SQL = "WITH " + _HEDGE + "SELECT code, fx_rate FROM fx"
+
+SHOCK_CUBE_COVERAGE_SQL = "WITH " + _HEDGE + """,
+per AS (
+  SELECT upper(trim(currency)) AS currency, round(tenor, 6) AS tenor, scenario,
+         count(*) AS n, count(*) FILTER (WHERE shocks IS NULL) AS nulls
+  FROM shock_slice GROUP BY ALL)
+SELECT currency, tenor, count(*) AS scenarios, sum(n) AS rows, sum(nulls) AS null_shocks,
+       count(*) FILTER (WHERE n > 1) AS repeated_keys
+FROM per GROUP BY ALL
+"""
+
+INCREMENTAL_SCAN_SQL = """
+SELECT * FROM dv01_exposures WHERE ingestion_ts > TIMESTAMP '2026-04-06 07:55:19.880102'
+"""
+
+LATEST_FEED_SNAPSHOT_SQL = """
+SELECT * FROM dv01_exposures e WHERE inception_date = DATE '2026-04-01' AND ingestion_ts =
+  (SELECT max(x.ingestion_ts) FROM dv01_exposures x WHERE x.feed = e.feed AND x.inception_date = DATE '2026-04-01')
+"""
+
 ALL: dict[str, str] = {
+    "exposure_by_currency_tenor": EXPOSURE_BY_CURRENCY_TENOR_SQL,
+    "fx_snapshot": FX_SNAPSHOT_SQL,
+    "shock_cube_coverage": SHOCK_CUBE_COVERAGE_SQL,
+    "incremental_scan": INCREMENTAL_SCAN_SQL,
+    "latest_feed_snapshot": LATEST_FEED_SNAPSHOT_SQL,
     "partial_dv01": PARTIAL_DV01_SQL,
     "portfolio_losses": PORTFOLIO_LOSSES_SQL,
     "reporting_losses": REPORTING_LOSSES_SQL,
