@@ -233,7 +233,38 @@ SELECT * FROM dv01_exposures e WHERE inception_date = DATE '2026-04-01' AND inge
   (SELECT max(x.ingestion_ts) FROM dv01_exposures x WHERE x.feed = e.feed AND x.inception_date = DATE '2026-04-01')
 """
 
+EXPOSURE_BY_PORTFOLIO_SQL = "WITH " + _HEDGE + """
+SELECT lowest_level_portfolio_name, security_currency, tenor, sum(partial_dv01) AS partial_dv01,
+       count(DISTINCT legal_id) AS legal_entities
+FROM partial GROUP BY ALL
+"""
+
+CURRENT_DIMENSIONS_SQL = """
+SELECT * FROM dim_members d WHERE ingestion_ts =
+  (SELECT max(x.ingestion_ts) FROM dim_members x WHERE x.dimension = d.dimension)
+"""
+
+LATEST_PERIOD_CURVES_SQL = """
+SELECT * FROM par_curves WHERE reporting_date = (SELECT max(reporting_date) FROM par_curves)
+  AND ingestion_ts = (SELECT max(ingestion_ts) FROM par_curves
+                      WHERE reporting_date = (SELECT max(reporting_date) FROM par_curves))
+"""
+
+CURVE_MOVES_HISTORY_SQL = _CONTEXT.replace("dates AS", "WITH dates AS", 1) + """,
+later AS (SELECT c.* FROM par_curves c, ctx WHERE c.reporting_date > ctx.q AND c.ingestion_ts =
+  (SELECT max(x.ingestion_ts) FROM par_curves x WHERE x.reporting_date = c.reporting_date)),
+base AS (SELECT c.* FROM par_curves c, ctx WHERE c.reporting_date = ctx.q AND c.ingestion_ts =
+  (SELECT max(x.ingestion_ts) FROM par_curves x WHERE x.reporting_date = ctx.q))
+SELECT l.reporting_date, l.currency_code, l.curve_name, l.tenor,
+       round((l.parcurvevalue - b.parcurvevalue) * 100, 4) AS rate_change
+FROM later l JOIN base b USING (currency_code, curve_name, tenor)
+"""
+
 ALL: dict[str, str] = {
+    "exposure_by_portfolio": EXPOSURE_BY_PORTFOLIO_SQL,
+    "current_dimensions": CURRENT_DIMENSIONS_SQL,
+    "latest_period_curves": LATEST_PERIOD_CURVES_SQL,
+    "curve_moves_history": CURVE_MOVES_HISTORY_SQL,
     "exposure_by_currency_tenor": EXPOSURE_BY_CURRENCY_TENOR_SQL,
     "fx_snapshot": FX_SNAPSHOT_SQL,
     "shock_cube_coverage": SHOCK_CUBE_COVERAGE_SQL,
