@@ -124,19 +124,19 @@ def turns_of(transcript: str | None, model: np.ndarray) -> list[dict[str, str]]:
     return [{"role": role, "text": "\n".join(text).strip()} for role, text in turns]
 
 
-def parsed_turns(transcript: str | Column, model: np.ndarray) -> Column:
-    """An array of structs (role, text) for each transcript of a column."""
+def rendered(turns: list[dict[str, str]]) -> str:
+    """The canonical chat text of the turns."""
+    return "\n".join(f"<|{t['role']}|>\n{_MARK.sub(r'< \1', t['text'])}\n<|end|>" for t in turns)
 
-    @F.pandas_udf("array<struct<role: string, text: string>>")
-    def parse(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for part in parts:
-            yield part.map(lambda t: turns_of(t, model))
 
-    return parse(F.coalesce(transcript, F.lit("")))
+def parsed_turns(transcript: str | Column, model: np.ndarray) -> Column:
+    """A struct (turns, chat) for each transcript of a column: the array of its turns (role,
+    text) and their canonical text."""
 
+    @F.pandas_udf("turns array<struct<role: string, text: string>>, chat string")
+    def parse(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            turns = [turns_of(t, model) for t in part]
+            yield pd.DataFrame({"turns": turns, "chat": [rendered(t) for t in turns]})
 
-def rendered(turns: Column) -> Column:
-    """The canonical chat text of an array of turns."""
-    return F.array_join(F.transform(turns, lambda t: F.concat(
-        F.lit("<|"), t["role"], F.lit("|>\n"), F.regexp_replace(t["text"], _MARK.pattern, "< $1"),
-        F.lit("\n<|end|>"))), "\n")
+    return parse(transcript)
