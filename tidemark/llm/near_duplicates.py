@@ -174,7 +174,7 @@ def _blocks(members: DataFrame, block: int) -> DataFrame:
 
 def _linked(members: DataFrame, near) -> DataFrame:
     """Spanning links (a, b) of the similar members of each group of (grp, i, j)."""
-    return (members.repartition(*_GROUP).sortWithinPartitions(*_GROUP)
+    return (members.repartition(*_GROUP).sortWithinPartitions(*_GROUP, "node")
             .mapInArrow(partial(_links, near=near), "a long, b long").distinct())
 
 

@@ -38,7 +38,7 @@ from tidemark.llm.hashing import mixed
 
 MODEL_FILE = "piece_bpe_32k.model"
 #: Characters segmented at once, but for longer texts.
-PART_CHARS = 3_000_000
+PART_CHARS = 1_000_000
 #: Sets that hold less than exp(-NEGLIGIBLE) of the mass are not opened.
 NEGLIGIBLE = 50.0
 _UNIT = re.compile(r"▁*[^▁\n]+|▁+|\n")
