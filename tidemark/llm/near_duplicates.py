@@ -199,7 +199,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         "near-duplicates-rows")
     classes = stored(
         rows.filter("set_key is not null").groupBy("set_key", "registers", "n_shingles")
-        .agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+        .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_key")).alias("first"))
         .withColumn("node", F.monotonically_increasing_id()), "near-duplicates-classes")
 
     bands = classes.select("node", F.explode(F.transform(
@@ -215,8 +215,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     sizes = families.groupBy("root").agg(F.count("*").alias("size"))
     members = _blocks(families.join(sizes, "root").withColumnRenamed("root", "grp"), block)
     wanted = (families.join(classes, "node")
-              .select("node", "first.doc_id", "first.text_key"))
-    sets = (texts.join(wanted, ["doc_id", "text_key"]).dropDuplicates(["node"])
+              .select("node", F.col("first.doc_id").alias("id"), F.col("first.text_key").alias("key")))
+    sets = (texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
+            .dropDuplicates(["node"])
             .select("node", "text")
             .mapInArrow(partial(_full_sets, size=shingle_words), "node long, hashes binary"))
     roots = components(_linked(members.select(*_GROUP, "node").join(sets, "node"),
