@@ -5,9 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _ISO_DATE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
 
@@ -25,16 +22,6 @@ def date_key(d: dt.date) -> int:
     return d.year * 10000 + d.month * 100 + d.day
 
 
-def previous_quarter_end(d: Column) -> Column:
-    """Last day of the quarter before the one holding ``d`` (a quarter end maps to the
-    quarter before it)."""
-    return F.date_sub(F.trunc(d, "quarter"), 1)
-
-
-def first_of_next_month(d: Column) -> Column:
-    return F.date_add(F.last_day(d), 1)
-
-
 def first_of_next_month_py(d: dt.date) -> dt.date:
     nxt = d.replace(day=28) + dt.timedelta(days=4)
     return nxt.replace(day=1)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import spline as S
 from tidemark.functions.scenarios import TERMINAL_TENOR, max_tenor, scenario_kind, shock_bp
+from tidemark.operators.reshape import join_on_keys
 
 CURVE_KEYS = ("currency_code", "curve_name", "tenor")
 RATINGS = ("GOVT", "AAA", "AA", "A", "BBB", "BB")
@@ -19,12 +20,18 @@ DECUMULATE_METHODS = ("prefix_sum", "lag")
 EXTRAPOLATE_METHODS = ("as_written", "reconciled")
 
 
+def curve_points(curves: DataFrame, keys: Sequence[str] = CURVE_KEYS,
+                 value: str = "parcurvevalue") -> DataFrame:
+    """One row per ``keys``; repeated points keep the greatest value."""
+    return curves.groupBy(*keys).agg(F.max(value).alias(value))
+
+
 def snapshot_diff(today: DataFrame, base: DataFrame, keys: Sequence[str] = CURVE_KEYS,
                   value: str = "parcurvevalue", out: str = "rate_change") -> DataFrame:
     """Move in basis points between two snapshots of a curve table, matched exactly on
     ``keys``; points missing on either side are absent; rounded half away from zero."""
-    t = today.select(*keys, F.col(value).alias("_today"))
-    b = base.select(*keys, F.col(value).alias("_base"))
+    t = curve_points(today, keys, value).withColumnRenamed(value, "_today")
+    b = curve_points(base, keys, value).withColumnRenamed(value, "_base")
     return t.join(b, list(keys), "inner").select(
         *keys, F.round((F.col("_today") - F.col("_base")) * F.lit(100.0), 4).alias(out))
 
@@ -82,7 +89,7 @@ def sensitivity_grid(model_inputs: DataFrame, group: Sequence[str],
         num = (F.lit(3.0) * v100 - F.lit(2.0) * v50) * F.col(f"_p{sign * 200}")
         return F.try_divide(num, F.lit(k) * t100 - F.lit(2.0) * t50)
 
-    out = per.join(par, g, "inner")
+    out = join_on_keys(per, par, g)
 
     def z(c: Column) -> Column:
         return F.coalesce(c, F.lit(0.0))
@@ -108,11 +115,13 @@ def spline_revalue(df: DataFrame, at: dict[str, Column], values: Sequence[str] =
                                for name, x in at.items()}).drop(*mcols)
 
 
-def blend_spreads(moves: DataFrame, weights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def blend_spreads(moves: DataFrame, weights: DataFrame, by: Sequence[str] = (),
+                  other_rate: float = 0.0) -> DataFrame:
     """Risk-free move plus the weighted sum of spread moves per (portfolio, currency,
     tenor) and any extra ``by`` keys shared by both sides (e.g. the forecast date).
     ``weights``: (portfolio, currency, tenor, rating, weight) for the tenors a portfolio
-    has weights at; missing moves and weights count as 0."""
+    has weights at; missing moves and weights count as 0.  ``other_rate`` (bp) is added to
+    every move."""
     by = list(by)
     m = moves.select(*[F.col(b).alias(f"_m_{b}") for b in by],
                      F.col("currency_code").alias("_mc"), F.col("curve_name").alias("_mr"),
@@ -130,7 +139,7 @@ def blend_spreads(moves: DataFrame, weights: DataFrame, by: Sequence[str] = ())
     agg = j.groupBy(*keys).agg(
         F.coalesce(rf, F.lit(0.0)).alias("rf_rate_change"),
         F.coalesce(spread, F.lit(0.0)).alias("blended_corporate_spread_change"))
-    other = F.lit(0.0)
+    other = F.lit(float(other_rate))
     base = other + F.col("rf_rate_change") + F.col("blended_corporate_spread_change")
     return agg.select(*keys, other.alias("other_rate_change"), "rf_rate_change",
                       "blended_corporate_spread_change",

@@ -62,10 +62,13 @@ def _select(df: DataFrame, by: Sequence[str], value: str, k: str, lo: Column | N
 
 
 def kth_smallest(df: DataFrame, by: Sequence[str], value: str, k: str,
-                 accuracy: int = DEFAULT_ACCURACY, grid: int = DEFAULT_GRID) -> DataFrame:
+                 accuracy: int = DEFAULT_ACCURACY, grid: int = DEFAULT_GRID,
+                 few_groups: bool = False) -> DataFrame:
     """Per group ``by``, the k-th smallest non-null ``value`` where column ``k`` holds the
     (group-constant) rank.  Groups with fewer than k non-null values, or k < 1, are
-    absent.  ``df`` is read three times, so pass a materialized frame when it is costly."""
+    absent.  ``df`` is read three times, so pass a materialized frame when it is costly.
+    With ``few_groups`` (as many as currencies, not growing with the data) the pivots are
+    broadcast, and the values are not shuffled on their group."""
     by = list(by)
     fracs = [i / grid for i in range(grid + 1)]
     eps = 1.0 / accuracy
@@ -80,11 +83,12 @@ def kth_smallest(df: DataFrame, by: Sequence[str], value: str, k: str,
         *by, "_cnt",
         F.when(i_lo >= 1, F.element_at("_piv", i_lo + 1)).alias("_plo"),
         F.when(i_hi <= grid - 1, F.element_at("_piv", i_hi + 1)).alias("_phi"))
-    keyed = join_on_keys(df.select(*by, value, k), pivots.select(*by, "_plo", "_phi"), by)
+    bounds = pivots.select(*by, "_plo", "_phi")
+    keyed = join_on_keys(df.select(*by, value, k), F.broadcast(bounds) if few_groups else bounds, by)
     first = _select(keyed, by, value, k, F.col("_plo"), F.col("_phi"))
     # Exactness guard: a group without a hit is recomputed with an unbounded window.
     missing = join_on_keys(pivots.select(*by), first.select(*by), by, "left_anti")
-    retry_in = join_on_keys(df, missing, by, "left_semi")
+    retry_in = join_on_keys(df, F.broadcast(missing) if few_groups else missing, by, "left_semi")
     retry = _select(retry_in, by, value, k, None, None)
     return first.unionByName(retry)
 

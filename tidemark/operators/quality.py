@@ -3,7 +3,6 @@ helpers raise instead, to stop a job before it computes on unusable input."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +12,6 @@ from tidemark.functions.text import normalize_name
 from tidemark.operators.lookups import FALLBACK_CURRENCY
 from tidemark.operators.reshape import tenor_columns
 
-log = logging.getLogger(__name__)
-
 
 def require_nonempty(slices: Mapping[str, DataFrame]) -> None:
     """Raise if any slice has no rows; all slices are probed in one job."""
@@ -42,11 +39,11 @@ def contract_findings(name: str, df: DataFrame, expected: Sequence[str],
     return out
 
 
-def check_grain(df: DataFrame, keys: Sequence[str], what: str) -> None:
-    """Raise if a lookup side repeats a key (joining it would change the row count)."""
-    dup = df.groupBy(*keys).count().where(F.col("count") > 1)
-    if not dup.isEmpty():
-        raise ValueError(f"lookup {what} repeats keys {list(keys)}")
+def require_same_count(before: DataFrame, after: DataFrame, what: str) -> None:
+    """Raise if lookups changed the number of rows."""
+    n, m = before.count(), after.count()
+    if n != m:
+        raise ValueError(f"the lookups of {what} changed {n} rows to {m}")
 
 
 def shock_fallbacks(partial: DataFrame, shocks: DataFrame, avg: DataFrame) -> DataFrame:
@@ -109,15 +106,18 @@ def incomplete_curves(pairs: DataFrame, partial: DataFrame, keys: Sequence[str])
                     expected.cast("bigint").alias("expected")))
 
 
-def unmatched_gamma(partial: DataFrame, hierarchy: DataFrame, gamma: DataFrame) -> DataFrame:
-    """Liability groups with no segment-level gamma, with the segment that was tried."""
+def unmatched_gamma(partial: DataFrame, hierarchy: DataFrame, gamma: DataFrame,
+                    level: str = "segment") -> DataFrame:
+    """Liability groups with no gamma value, with their segment.  At ``level`` portfolio the
+    gamma is looked up by portfolio name, else by segment."""
     groups = (partial.where(F.col("asset_holding") == "liability")
               .select("security_currency", "lowest_level_portfolio_name", "legal_id").distinct()
               .withColumn("portfolio_key", normalize_name("lowest_level_portfolio_name")))
     seg = hierarchy.select("portfolio_key", normalize_name("tam_segment_name").alias("tam_segment"))
     g = groups.join(seg, "portfolio_key", "left")
-    gk = gamma.select(F.col("gamma_name").alias("_gn"), F.col("currency").alias("_gc"))
-    hit = g.join(gk, (F.col("tam_segment") == F.col("_gn"))
+    name = F.col("tam_segment" if level == "segment" else "lowest_level_portfolio_name")
+    gk = gamma.where(F.col("gamma").isNotNull()).select(F.col("gamma_name").alias("_gn"), F.col("currency").alias("_gc"))
+    hit = g.join(gk, (name == F.col("_gn"))
                  & (F.col("security_currency") == F.col("_gc")), "left_anti")
     return hit.select("security_currency", "lowest_level_portfolio_name", "legal_id", "tam_segment")
 
@@ -131,28 +131,3 @@ def key_repeats(name: str, df: DataFrame, keys: Sequence[Column]) -> DataFrame:
                  F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("values"))
             .where(F.col("rows") > 1)
             .select(F.lit(name).alias("lookup"), "k1", "k2", "k3", "rows", "values"))
-
-
-def log_findings(name: str, df: DataFrame, limit: int = 20) -> int:
-    """Log a findings frame (count plus a few examples); returns the count."""
-    n = df.count()
-    if n:
-        log.warning("%s: %d findings, e.g. %s", name, n, [r.asDict() for r in df.take(limit)])
-    return n
-
-
-def log_hedge_findings(spark, inp, li) -> None:
-    """Diagnostics of the hedge job: unmatched keys, missing shock tenors, incomplete
-    loss curves and fallback currencies; stops if a lookup repeats a key."""
-    from tidemark.operators import lookups as L
-    from tidemark.plans import hedge as H
-
-    check_grain(L.portfolio_lookup(inp.portfolio_map),
-                ["program_code", "legal_id", "security_currency"], "portfolio_map")
-    check_grain(li.hierarchy, ["portfolio_key"], "hierarchy")
-    log_findings("unmapped exposure keys", unmapped_keys(li.partial))
-    log_findings("unmatched gamma", unmatched_gamma(li.partial, li.hierarchy, li.gamma))
-    log_findings("missing shock tenors", missing_tenors(li.partial, inp.shocks))
-    log_findings("incomplete loss curves",
-                 incomplete_curves(H.loss_pairs(li), li.partial, H.LOSS_KEYS))
-    log_findings("fallback currencies", shock_fallbacks(li.partial, li.shocks, li.avg))

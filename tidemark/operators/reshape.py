@@ -36,25 +36,6 @@ def unpivot_tenors(df: DataFrame, ids: Sequence[Column | str], value: str = "dv0
     return df.select(*ids, F.inline(cells))
 
 
-def unpivot_measures(df: DataFrame, ids: Sequence[str], measures: Sequence[str],
-                     name: str = "measure", value: str = "value") -> DataFrame:
-    """Measures as rows: ``(ids..., measure, value)``."""
-    return df.unpivot(list(ids), list(measures), name, value)
-
-
-def pivot_values(df: DataFrame, ids: Sequence[str], name: str, values: Sequence,
-                 value: str, columns: Sequence[str] | None = None, default=None) -> DataFrame:
-    """Rows back to columns: one column per entry of ``values`` (listed up front, so no
-    discovery job runs), holding the greatest ``value``; renamed to ``columns``."""
-    out = df.groupBy(*ids).pivot(name, list(values)).agg(F.max(value))
-    names = list(columns) if columns else [str(v) for v in values]
-    sel = [F.col(i) for i in ids]
-    for v, n in zip(values, names):
-        c = F.col(f"`{v}`")
-        sel.append((F.coalesce(c, F.lit(default)) if default is not None else c).alias(n))
-    return out.select(*sel)
-
-
 def join_on_keys(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
                  ) -> DataFrame:
     """Join on equal ``keys`` where null equals null (keys of a group table derived from

@@ -7,11 +7,9 @@ scenario row of its shock currency.  The dot product over tenors is then evaluat
 inside the row with higher-order functions, so the pairing emits exactly one row per
 (group, scenario) and no per-tenor intermediate rows are shuffled.
 
-Pairing strategy: the profile side is broadcast when its row count is within
-``broadcast_rows``; otherwise both sides are shuffled on (currency, salt) where the
-salt spreads each currency's scenarios over ``buckets`` tasks and each profile row is
-replicated once per bucket, so a currency that holds a third of all scenarios is still
-split evenly.
+Profiles and scenarios meet on (currency, scenario bucket).  A bucket holds a fixed number of
+scenarios, and each profile row is copied to the buckets of its currency, so a currency that
+holds a third of all scenarios is spread over many tasks at every size.
 """
 
 from __future__ import annotations
@@ -21,7 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 200_000
+# Scenario numbers per bucket.
+SCENARIO_BUCKET = 500
 
 
 def shock_rows(shocks: DataFrame) -> DataFrame:
@@ -33,24 +32,13 @@ def shock_rows(shocks: DataFrame) -> DataFrame:
 
 
 def pair_with_scenarios(profile: DataFrame, key: str, scenarios: DataFrame,
-                        scenario_key: str = "currency", broadcast_rows: int | None = None,
-                        buckets: int | None = None, bounded: bool = False) -> DataFrame:
-    """Inner-join every profile row to every scenario row with the same key.
-
-    ``bounded=True`` declares the profile small by construction (e.g. one row per
-    currency) and broadcasts it; otherwise its row count is measured first (pass a
-    checkpointed or cheap frame) -- see the module docstring for the strategy."""
-    limit = DEFAULT_BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
-    cond_key = profile[key] == scenarios[scenario_key]
-    if bounded or profile.count() <= limit:
-        return scenarios.join(F.broadcast(profile), cond_key, "inner")
-    spark = profile.sparkSession
-    n = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8)
-    salted = scenarios.withColumn("_salt", F.pmod(F.xxhash64("scenario"), F.lit(n)))
-    replicated = profile.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
-    joined = salted.join(replicated, (salted[scenario_key] == replicated[key])
-                         & (salted["_salt"] == replicated["_salt"]), "inner")
-    return joined.drop(salted["_salt"]).drop(replicated["_salt"])
+                        scenario_key: str = "currency", bucket: int = SCENARIO_BUCKET) -> DataFrame:
+    """Inner-join every profile row to every scenario row with the same key."""
+    dealt = scenarios.withColumn("_bucket", F.floor(F.col("scenario") / bucket))
+    buckets = dealt.select(F.col(scenario_key).alias("_of"), F.col("_bucket").alias("_to")).distinct()
+    copied = profile.join(buckets, profile[key] == buckets["_of"], "inner").drop("_of")
+    return dealt.join(copied, (dealt[scenario_key] == copied[key])
+                      & (dealt["_bucket"] == copied["_to"]), "inner").drop("_bucket", "_to")
 
 
 def matched_entries(entries: Column, shock_map: Column) -> Column:

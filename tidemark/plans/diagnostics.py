@@ -12,6 +12,7 @@ from tidemark.functions.scenarios import MODEL_SCENARIOS, max_tenor, scenario_ki
 from tidemark.functions.text import clean_code, int_text, normalize_name
 from tidemark.operators import curves as C
 from tidemark.operators import quality as Q
+from tidemark.operators.reshape import join_on_keys
 from tidemark.plans import forecast as FC
 from tidemark.plans import hedge as H
 from tidemark.plans.context import resolve_context
@@ -22,7 +23,6 @@ from tidemark.sources.tables import BUSINESS_DATE, EXPECTED_COLUMNS, Tables, tab
 EXPOSURE_COLUMNS = EXPECTED_COLUMNS["dv01_exposures"]
 DEFAULT_MARK = dt.datetime(2026, 4, 6, 7, 55, 19, 880102)
 DEFAULT_FEED_DATE = dt.date(2026, 4, 1)
-FEEDS = ("fixed_income", "derivatives", "liabilities")
 
 
 # ---------------------------------------------------------------- snapshots
@@ -87,8 +87,8 @@ def exposure_restatement_diff(spark: SparkSession, tables_dir: str | Tables) ->
     restated = ranked.groupBy("feed", "inception_date").agg(F.max("_r").alias("_n")).where(
         F.col("_n") == 2)
     pick = ranked.join(restated.select("feed", "inception_date"), ["feed", "inception_date"])
-    rows = H.clean_dv01_rows(d).join(F.broadcast(pick), ["feed", "inception_date",
-                                                          "ingestion_ts"])
+    load = ["feed", "inception_date", "ingestion_ts"]
+    rows = H.clean_dv01_rows(d.join(F.broadcast(pick), load, "left_semi")).join(F.broadcast(pick), load)
     keys = ["feed", "inception_date", "program_code", "legal_id", "security_currency", "tenor"]
     out = rows.groupBy(*keys).agg(
         F.sum(F.when(F.col("_r") == 2, F.coalesce("dv01", F.lit(0.0))).otherwise(0.0)).alias("old_dv01"),
@@ -96,6 +96,24 @@ def exposure_restatement_diff(spark: SparkSession, tables_dir: str | Tables) ->
     return out.withColumn("change", F.col("new_dv01") - F.col("old_dv01"))
 
 
+def fx_restatement_diff(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
+    """Closing rates that differ between a month end's newest load and the one before it."""
+    fx = tables(spark, tables_dir).fx_rates
+    order = Window.partitionBy("date").orderBy(F.desc("ingestion_ts"))
+    loads = fx.select("date", "ingestion_ts").distinct().withColumn("_r", F.row_number().over(order))
+    rates = fx.join(F.broadcast(loads.where("_r <= 2")), ["date", "ingestion_ts"])
+    old, new = F.col("_r") == 2, F.col("_r") == 1
+    sides = rates.groupBy(clean_code("code").alias("code"), "date").agg(
+        F.max(F.when(old, F.col("bs_rate"))).alias("old_rate"),
+        F.max(F.when(new, F.col("bs_rate"))).alias("new_rate"),
+        (~(F.max(old) & F.max(new))).alias("_alone"))
+    restated = loads.where("_r = 2").select("date")
+    return (sides.join(F.broadcast(restated), "date", "left_semi")
+            .where(F.col("_alone") | ~F.col("old_rate").eqNullSafe(F.col("new_rate")))
+            .select("code", "date", "old_rate", "new_rate",
+                    (F.col("new_rate") - F.col("old_rate")).alias("change")))
+
+
 def current_dimensions(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     from tidemark.plans.publish import current_dimensions as cd
     return cd(spark, tables_dir)
@@ -183,14 +201,15 @@ def lookup_key_repeats(spark: SparkSession, tables_dir: str | Tables,
 
 
 def input_contract_check(spark: SparkSession, tables_dir: str | Tables,
-                         run_date: str | dt.date | None = None) -> DataFrame:
+                         run_date: str | dt.date | None = None, stop: bool = True) -> DataFrame:
     """Findings for every input slice the hedge and forecast jobs read: missing columns,
-    empty slices, feeds without tenor columns.  One job probes all slices."""
+    empty slices, feeds without tenor columns.  One job probes all slices.  Any finding stops
+    the job with an error that lists them all, unless ``stop`` is off."""
     t = tables(spark, tables_dir)
     hi = H.read_hedge_inputs(spark, t, run_date)
     fi = FC.read_forecast_inputs(spark, t, run_date)
     slices = {f"dv01_exposures:{f}": (hi.exposures.where(F.col("feed") == f), "dv01_exposures")
-              for f in FEEDS}
+              for f in H.FEEDS}
     slices.update({
         "portfolio_map": (hi.portfolio_map, "portfolio_map"),
         "portfolio_hierarchy": (hi.hierarchy, "portfolio_hierarchy"),
@@ -213,6 +232,8 @@ def input_contract_check(spark: SparkSession, tables_dir: str | Tables,
         probe = p if probe is None else probe.unionByName(p)
     present = {r["n"] for r in probe.collect()}
     findings += [(n, "empty_slice", "") for n in slices if n not in present]
+    if findings and stop:
+        raise ValueError(f"unusable inputs: {findings}")
     return spark.createDataFrame(findings, "input_name string, finding string, detail string")
 
 
@@ -235,7 +256,8 @@ def average_stress_by_currency(spark: SparkSession, tables_dir: str | Tables) ->
 def segment_assignment(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
     """Segment, rule and weight tier each hierarchy portfolio uses for blending."""
     t = tables(spark, tables_dir)
-    w = FC.clean_weights(latest_period(t.ref_weights, "reporting_date"))
+    # Any rating's weight makes a segment the portfolio's own.
+    w = latest_period(t.ref_weights, "reporting_date").withColumnRenamed("liability_segment_name", "segment")
     seg = FC.assign_tiers(FC.portfolio_segments(newest_load(t.portfolio_hierarchy)), w)
     return seg.select("lowest_level_portfolio_name", "currency_code", "raw_segment", "segment",
                       "rule", "tier")
@@ -284,8 +306,9 @@ def curve_moves_history(spark: SparkSession, tables_dir: str | Tables,
     q = resolve_context(t.dim_members, run_date).quarter_end
     c = t.par_curves
     later = newest_load_per(c, ["reporting_date"], F.col("reporting_date") > F.lit(q))
-    base = newest_load(c, F.col("reporting_date") == F.lit(q)).select(
-        *C.CURVE_KEYS, F.col("parcurvevalue").alias("_b"))
+    later = C.curve_points(later, ["reporting_date", *C.CURVE_KEYS])
+    base = C.curve_points(newest_load(c, F.col("reporting_date") == F.lit(q))).withColumnRenamed(
+        "parcurvevalue", "_b")
     return later.join(base, list(C.CURVE_KEYS), "inner").select(
         "reporting_date", *C.CURVE_KEYS,
         F.round((F.col("parcurvevalue") - F.col("_b")) * F.lit(100.0), 4).alias("rate_change"))
@@ -302,7 +325,7 @@ def grid_reconciliation_gap(spark: SparkSession, tables_dir: str | Tables,
     par = (C.parse_labels(mi).where((F.col("scenario_type") == "RF") & F.col("max_tenor").isNull())
            .groupBy(*g).agg(F.max(F.when(F.col("shock") == -200, F.col("amount"))).alias("_pm"),
                             F.max(F.when(F.col("shock") == 200, F.col("amount"))).alias("_pp")))
-    j = sums.join(par, g, "left")
+    j = join_on_keys(sums, par, g, "left")
     rows = F.array(
         F.struct(F.lit(-200).alias("shock"), F.col("_m").alias("bucket_sum"),
                  F.coalesce("_pm", F.lit(0.0)).alias("parallel")),

@@ -13,7 +13,9 @@ Stages (each can be saved as one audited load of its own table):
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,16 +132,17 @@ def curve_moves_of(inp: ForecastInputs) -> DataFrame:
     return C.snapshot_diff(inp.curves_today, inp.curves_base)
 
 
-def portfolio_segments(hierarchy: DataFrame) -> DataFrame:
+def portfolio_segments(hierarchy: DataFrame,
+                       overrides: Mapping[str, str] = SEGMENT_OVERRIDES) -> DataFrame:
     """Distinct (portfolio, currency, raw segment) with a currency, and the segment used
-    for blending with the rule that chose it."""
+    for blending with the rule that chose it; ``overrides`` maps portfolios to segments."""
     p = (hierarchy.where(F.col("target_currency_name").isNotNull())
          .select("lowest_level_portfolio_name",
                  F.col("target_currency_name").alias("currency_code"),
                  F.col("liability_segment_name").alias("raw_segment")).distinct())
     name = F.col("lowest_level_portfolio_name")
     risk_free = F.concat(F.col("currency_code"), F.lit(" Risk Free"))
-    override = recode(name, SEGMENT_OVERRIDES)
+    override = recode(name, overrides) if overrides else F.lit(None).cast("string")
     blank = default_if_blank(F.col("raw_segment"), F.lit(None).cast("string"))
     return p.withColumns({
         "segment": F.coalesce(override, blank, risk_free),
@@ -179,11 +182,12 @@ def assign_tiers(segments: DataFrame, weights: DataFrame) -> DataFrame:
     return j.withColumns({"tier": tier, "weight_segment": wseg}).drop("_s", "_c", "_r", "_rfseg")
 
 
-def portfolio_weights(hierarchy: DataFrame, weights: DataFrame) -> DataFrame:
+def portfolio_weights(hierarchy: DataFrame, weights: DataFrame,
+                      overrides: Mapping[str, str] = SEGMENT_OVERRIDES) -> DataFrame:
     """Weight per (portfolio, currency, tenor, rating) used by blending; all six
     ratings per tenor that has any weight, gaps 0."""
     w = clean_weights(weights)
-    tiers = assign_tiers(portfolio_segments(hierarchy), w).where(F.col("tier") != "none")
+    tiers = assign_tiers(portfolio_segments(hierarchy, overrides), w).where(F.col("tier") != "none")
     chosen = tiers.select("lowest_level_portfolio_name", "currency_code", "weight_segment",
                           "tier").distinct()
     wk = w.withColumnRenamed("currency_code", "_wc")
@@ -202,8 +206,10 @@ def portfolio_weights(hierarchy: DataFrame, weights: DataFrame) -> DataFrame:
             .withColumn("weight", F.coalesce("weight", F.lit(0.0))))
 
 
-def blended_moves_of(inp: ForecastInputs, moves: DataFrame) -> DataFrame:
-    return C.blend_spreads(moves, portfolio_weights(inp.hierarchy, inp.weights))
+def blended_moves_of(inp: ForecastInputs, moves: DataFrame, other_rate: float = 0.0,
+                     overrides: Mapping[str, str] = SEGMENT_OVERRIDES) -> DataFrame:
+    return C.blend_spreads(moves, portfolio_weights(inp.hierarchy, inp.weights, overrides),
+                           other_rate=other_rate)
 
 
 def model_inputs_of(inp: ForecastInputs) -> DataFrame:
@@ -323,6 +329,8 @@ class ForecastRun:
     resume: bool = False
     stop_after: str | None = None
     validate: bool = True
+    other_rate: float = 0.0
+    segment_overrides: Mapping[str, str] = field(default_factory=lambda: SEGMENT_OVERRIDES)
 
     def __post_init__(self):
         self.inputs = read_forecast_inputs(self.spark, self.tables_dir, self.run_date,
@@ -333,11 +341,21 @@ class ForecastRun:
             self.load_ts = dt.datetime.now()
         self._done = self._completed() if (self.stage_dir and self.resume) else {}
 
-    @property
+    @cached_property
+    def input_loads(self) -> str:
+        """The load times of all inputs: a stage saved from other loads is not reused."""
+        i = self.inputs
+        newest = [df.agg(F.max("ingestion_ts").cast("string").alias("t")).select(F.lit(n).alias("n"), "t")
+                  for n, df in enumerate((i.curves_today, i.curves_base, i.weights, i.hierarchy,
+                                          i.parts["part 1"], i.parts["part 2"], i.stress))]
+        return "|".join(str(r["t"]) for r in sorted(reduce(DataFrame.unionByName, newest).collect()))
+
+    @cached_property
     def run_key(self) -> str:
         i = self.inputs
         return (f"{i.context.run_date}|{i.forecast_date}|{self.decumulate}|{self.extrapolate}"
-                f"|{self.boundary}|{self.normalize_keys}")
+                f"|{self.boundary}|{self.normalize_keys}|{self.other_rate}"
+                f"|{sorted(self.segment_overrides.items())}|{self.input_loads}")
 
     def _manifest(self) -> str:
         return f"{self.stage_dir}/_manifest"
@@ -366,10 +384,10 @@ class ForecastRun:
                  .write.mode("append").parquet(self._manifest()))
             saved = self.spark.read.parquet(path)
             out = (saved.where(F.col("ingestion_ts") == F.lit(ts).cast("timestamp_ntz"))
-                   .drop("ingestion_ts", "reporting_date", "run_date")
+                   .drop("ingestion_ts", "reporting_date", "run_date", sinks.LOAD_PARTITION)
                    if name != "daily_capital" else
                    saved.where(F.col("ingestion_ts") == F.lit(ts).cast("timestamp_ntz"))
-                   .drop("ingestion_ts"))
+                   .drop("ingestion_ts", sinks.LOAD_PARTITION))
         if self.stop_after == name:
             raise StopRequested(name)
         return out
@@ -379,7 +397,8 @@ class ForecastRun:
 
     def blended_moves(self) -> DataFrame:
         moves = self.curve_moves()
-        return self._stage("blended_moves", lambda: blended_moves_of(self.inputs, moves))
+        return self._stage("blended_moves", lambda: blended_moves_of(
+            self.inputs, moves, self.other_rate, self.segment_overrides))
 
     def model_inputs(self) -> DataFrame:
         return self._stage("model_inputs", lambda: model_inputs_of(self.inputs))
@@ -455,9 +474,12 @@ def curve_moves(spark: SparkSession, tables_dir: str | Tables,
 def blended_moves(spark: SparkSession, tables_dir: str | Tables,
                   run_date: str | dt.date | None = None,
                   forecast_date: str | dt.date | None = None,
-                  stage_dir: str | None = None, write: bool = True) -> DataFrame:
-    """Risk-free plus weighted spread move per portfolio, currency and tenor."""
+                  stage_dir: str | None = None, write: bool = True, other_rate: float = 0.0,
+                  segment_overrides: Mapping[str, str] = SEGMENT_OVERRIDES) -> DataFrame:
+    """Risk-free plus weighted spread move per portfolio, currency and tenor.  ``other_rate``
+    (bp) is added to every move; ``segment_overrides`` maps portfolios to segments."""
     return _run(spark, tables_dir, run_date=run_date, forecast_date=forecast_date,
+                other_rate=other_rate, segment_overrides=segment_overrides,
                 stage_dir=_stage_dir(spark, stage_dir, write, "blended-moves"),
                 validate=False).blended_moves()
 
@@ -604,10 +626,12 @@ def capital_by_currency(spark: SparkSession, tables_dir: str | Tables,
 
 
 def daily_capital_backfill(spark: SparkSession, tables_dir: str | Tables,
-                           run_date: str | dt.date | None = None) -> DataFrame:
+                           run_date: str | dt.date | None = None,
+                           output_dir: str | None = None) -> DataFrame:
     """The forecast for every curve date after the quarter end, in one plan: the
     date-independent grid is built once and revalued under each date's blended moves,
-    with the forecast date carried as a key column."""
+    with the forecast date carried as a key column.  The table at ``output_dir`` (a fresh
+    one by default) is partitioned by forecast date; a rerun replaces the dates it has."""
     from tidemark.plans.diagnostics import curve_moves_history
     t = tables(spark, tables_dir)
     run = ForecastRun(spark, t, run_date=run_date, validate=False)
@@ -620,7 +644,11 @@ def daily_capital_backfill(spark: SparkSession, tables_dir: str | Tables,
         "forecast_date", F.explode(F.array(*[F.lit(d) for d in sorted(dates)])))
     blended = C.blend_spreads(moves, weights, by=by)
     imp = interpolated_impacts_of(run.sensitivity_grid(), blended, by=by)
-    return daily_capital_of(inp, forecast_sensitivities_of(imp, by=by), by=by)
+    out = daily_capital_of(inp, forecast_sensitivities_of(imp, by=by), by=by)
+    path = output_dir or sinks.workspace(spark, "daily-capital-backfill")
+    sinks.replace_partitions(out, path, "forecast_date")
+    saved = spark.read.schema(out.schema).parquet(path).select(*out.columns)
+    return saved.where(F.col("forecast_date").isin(dates))
 
 
 def capital_day_over_day(spark: SparkSession, tables_dir: str | Tables,

@@ -16,9 +16,9 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import first_of_next_month_py
@@ -31,6 +31,7 @@ from tidemark.operators.scenarios import (convexity_term, dot_shock, leg_totals,
                                           matched_entries, pair_with_scenarios, shock_rows,
                                           tenor_profile)
 from tidemark.plans.context import RunContext, resolve_context
+from tidemark.sources import sinks
 from tidemark.sources.snapshots import newest_load, newest_load_per
 from tidemark.sources.tables import Tables, tables
 
@@ -40,6 +41,7 @@ MEASURES = ("liab_linear", "liab_gamma", "liab_total", "bond", "bank", "total")
 LOSS_KEYS = ("security_currency", "asset_holding", "lowest_level_portfolio_name", "legal_id")
 POSITION_KEYS = ("program_code", "legal_id", "security_currency", "tenor")
 PERCENTILE = "0.95"
+FEEDS = ("fixed_income", "derivatives", "liabilities")
 
 
 @dataclass(frozen=True)
@@ -144,9 +146,13 @@ def fx_snapshot(spark: SparkSession, tables_dir: str | Tables,
 
 def compute_partial_dv01(spark: SparkSession, inp: HedgeInputs) -> DataFrame:
     """After-tax base-currency DV01 per (program, legal id, currency, tenor)."""
-    positions = (clean_dv01_rows(inp.exposures)
-                 .groupBy(*POSITION_KEYS)
-                 .agg(F.sum(F.coalesce("dv01", F.lit(0.0))).alias("total_dv01")))
+    # Summed per position before its tenors become rows.
+    keys = [clean_code("program_code").alias("program_code"), int_text("legal_id").alias("legal_id"),
+            clean_code("security_currency").alias("security_currency")]
+    summed = inp.exposures.groupBy(*keys).agg(
+        *[F.sum(F.coalesce(F.col(c).cast("double"), F.lit(0.0))).alias(c)
+          for c, _ in tenor_columns(inp.exposures)])
+    positions = unpivot_tenors(summed, POSITION_KEYS[:3], "total_dv01")
     hier = L.current_hierarchy(inp.hierarchy).select("portfolio_key", "tax_rate")
     fx = L.fx_lookup(spark, inp.fx).withColumnRenamed("code", "security_currency")
     out = (positions
@@ -168,7 +174,8 @@ def validate_hedge_inputs(inp: HedgeInputs) -> None:
         raise ValueError("exposure feed has no dv01_<n>m tenor columns")
     if "currency_code" not in inp.gamma.columns:
         raise ValueError("gamma input has no currency column")
-    Q.require_nonempty({"dv01_exposures": inp.exposures, "portfolio_map": inp.portfolio_map,
+    feeds = {f"dv01_exposures:{f}": inp.exposures.where(F.col("feed") == f) for f in FEEDS}
+    Q.require_nonempty({**feeds, "portfolio_map": inp.portfolio_map,
                         "portfolio_hierarchy": inp.hierarchy, "fx_rates": inp.fx})
 
 
@@ -217,6 +224,7 @@ def loss_inputs(spark: SparkSession, inp: HedgeInputs, gamma_level: str = "segme
     if materialize:
         # Several consumers (size check, losses, diagnostics) read the exposure; a
         # reliable checkpoint in the shared folder also cuts its lineage.
+        sinks.shared_dir(spark)
         partial = partial.checkpoint()
     return LossInputs(partial, L.shock_keyed(inp.shocks), L.avg_shock_keyed(inp.avg_shocks),
                       L.gamma_keyed(inp.gamma, gamma_level), L.current_hierarchy(inp.hierarchy),
@@ -262,20 +270,20 @@ def _resolve(profile: DataFrame, li: LossInputs) -> DataFrame:
     return L.resolve_currency(profile, "security_currency", avg_ccys, "avg_ccy")
 
 
-def _pair(profile: DataFrame, scen: DataFrame, **kw) -> DataFrame:
+def _pair(profile: DataFrame, scen: DataFrame) -> DataFrame:
     prof = profile.withColumn("_pk", F.concat_ws("|", "shock_ccy", "avg_ccy"))
     scen = scen.withColumn("_sk", F.concat_ws("|", "shock_ccy", "avg_ccy")).drop(
         "shock_ccy", "avg_ccy")
-    return pair_with_scenarios(prof, "_pk", scen, "_sk", **kw)
+    return pair_with_scenarios(prof, "_pk", scen, "_sk")
 
 
-def loss_pairs(li: LossInputs, **kw) -> DataFrame:
+def loss_pairs(li: LossInputs) -> DataFrame:
     """Every position group paired with every matching scenario: one row per group and
     scenario with the linear loss, the matched tenor count and the convexity inputs."""
     groups = tenor_profile(li.partial, list(LOSS_KEYS), amount="partial_dv01")
     profile = _resolve(_with_gamma(groups, li), li)
     scen = _scenario_rows(li, profile)
-    paired = _pair(profile, scen, **kw)
+    paired = _pair(profile, scen)
     matched = matched_entries(F.col("entries"), F.col("shock_map"))
     return (paired.select(*LOSS_KEYS, "scenario", "gamma", "avg_shock",
                           F.size(matched).alias("tenors_used"),
@@ -329,8 +337,7 @@ def currency_losses(li: LossInputs) -> DataFrame:
             .agg(F.collect_list(F.struct("tenors", "gamma")).alias("signatures")))
     profile = _resolve(entries.join(sigs, "security_currency", "left"), li)
     scen = _scenario_rows(li, profile)
-    # One profile row per currency: bounded by the currency code set.
-    paired = _pair(profile, scen, bounded=True)
+    paired = _pair(profile, scen)
     m = F.col("shock_map")
 
     def leg(name: str):
@@ -372,14 +379,27 @@ def reporting_losses(spark: SparkSession, tables_dir: str | Tables,
     return _reporting(spark, tables_dir, run_date, "segment")
 
 
-def report_hedge_diagnostics(spark: SparkSession, inp: HedgeInputs, li: LossInputs) -> None:
-    """Log currencies that borrow USD shocks and exposure keys that lost their value."""
+def report_hedge_diagnostics(spark: SparkSession, inp: HedgeInputs, li: LossInputs,
+                             findings_dir: str | None = None, full: bool = False) -> str:
+    """Save the findings on the inputs as tables in a folder, and return it: currencies that
+    borrow USD shocks and exposure keys that lost their value; with ``full`` also liabilities
+    without gamma, missing shock tenors and incomplete loss curves, after checking that the
+    lookups kept the number of positions."""
+    folder = findings_dir or sinks.workspace(spark, "hedge-findings")
     for r in Q.shock_fallbacks(li.partial, li.shocks, li.avg).collect():
         log.warning("currency %s borrows %s %s%s", r["security_currency"], r["resolved_currency"],
                     r["input"], " (fallback also missing)" if r["fallback_missing"] else "")
-    lost = Q.unmapped_keys(li.partial).count()
-    if lost:
-        log.warning("%d exposure keys have a missing portfolio, tax rate or FX rate", lost)
+    sinks.save_findings(Q.shock_fallbacks(li.partial, li.shocks, li.avg), folder, "shock_fallbacks")
+    sinks.save_findings(Q.unmapped_keys(li.partial), folder, "unmapped_keys")
+    if full:
+        Q.require_same_count(clean_dv01_rows(inp.exposures).select(*POSITION_KEYS).distinct(),
+                             li.partial, "the exposure")
+        sinks.save_findings(Q.unmatched_gamma(li.partial, li.hierarchy, li.gamma, li.gamma_level),
+                            folder, "unmatched_gamma")
+        sinks.save_findings(Q.missing_tenors(li.partial, inp.shocks), folder, "missing_tenors")
+        sinks.save_findings(Q.incomplete_curves(loss_pairs(li), li.partial, LOSS_KEYS), folder,
+                            "incomplete_curves")
+    return folder
 
 
 # ---------------------------------------------------------------- percentile reports
@@ -389,9 +409,10 @@ def percentile_report(losses: DataFrame, by: list[str], measures=MEASURES,
     """Per group, the nearest-rank ``p`` percentile of each measure independently, with
     n the group's distinct scenario count; 0 when a measure has fewer than k values."""
     n = losses.groupBy(*by).agg(F.countDistinct("scenario").alias("_n"))
-    ranked = join_on_keys(losses, n, by).select(
+    few = by == ["security_currency"]  # bounded by the currency codes
+    ranked = join_on_keys(losses, F.broadcast(n) if few else n, by).select(
         *by, *measures, nearest_rank(p, F.col("_n")).alias("_k"))
-    vals = kth_per_measure(ranked, by, list(measures), "_k")
+    vals = kth_per_measure(ranked, by, list(measures), "_k", few_groups=few)
     wide = vals.groupBy(*by).pivot("measure", list(measures)).agg(F.first("value"))
     out = join_on_keys(n.select(*by), wide, by, "left")
     return out.select(*by, *[F.coalesce(F.col(m), F.lit(0.0)).alias(m) for m in measures])
@@ -417,7 +438,7 @@ def hedge_ineffectiveness_portfolio_gamma(spark: SparkSession, tables_dir: str |
     validate_hedge_inputs(inp)
     li = loss_inputs(spark, inp, "portfolio")
     if report:
-        Q.log_hedge_findings(spark, inp, li)
+        report_hedge_diagnostics(spark, inp, li, full=True)
     rep = currency_losses(li).checkpoint()
     return percentile_report(rep, ["security_currency"]).orderBy("security_currency")
 
@@ -453,9 +474,9 @@ def loss_percentile_levels(spark: SparkSession, tables_dir: str | Tables,
         part = n.select("security_currency", F.lit(float(x)).alias("level"),
                         nearest_rank(x, F.col("_n")).alias("_k"))
         ranks = part if ranks is None else ranks.unionByName(part)
-    ranked = join_on_keys(rep, ranks, ["security_currency"]).select(
+    ranked = join_on_keys(rep, F.broadcast(ranks), ["security_currency"]).select(
         "security_currency", "level", "_k", *measures)
-    vals = kth_per_measure(ranked, ["security_currency", "level"], measures, "_k")
+    vals = kth_per_measure(ranked, ["security_currency", "level"], measures, "_k", few_groups=True)
     wide = vals.groupBy("security_currency", "level").pivot("measure", measures).agg(
         F.first("value"))
     out = join_on_keys(ranks.select("security_currency", "level"), wide,
@@ -468,25 +489,48 @@ def percentile_scenario(spark: SparkSession, tables_dir: str | Tables,
                         run_date: str | dt.date | None = None) -> DataFrame:
     """The scenario at the 95th-percentile total loss per currency (rows ordered by
     total, then scenario)."""
-    rep = _reporting(spark, tables_dir, run_date, "segment").checkpoint()
+    return percentile_scenario_of(_reporting(spark, tables_dir, run_date, "segment").checkpoint())
+
+
+def percentile_scenario_of(rep: DataFrame) -> DataFrame:
+    """The percentile scenario and total of each currency of materialized scenario losses."""
     by = ["security_currency"]
     n = rep.groupBy(*by).agg(F.countDistinct("scenario").alias("_n"))
-    ranked = join_on_keys(rep, n, by).select(
+    ranked = join_on_keys(rep, F.broadcast(n), by).select(
         "security_currency", "scenario", "total",
         nearest_rank(PERCENTILE, F.col("_n")).alias("_k"))
-    value = kth_smallest(ranked, by, "total", "_k").withColumnRenamed("total", "_v")
-    tied = join_on_keys(ranked, value, by)
+    value = kth_smallest(ranked, by, "total", "_k", few_groups=True).withColumnRenamed("total", "_v")
+    tied = join_on_keys(ranked, F.broadcast(value), by)
     below = (tied.groupBy("security_currency", "_k", "_v")
              .agg(F.count(F.when(F.col("total") < F.col("_v"), 1)).alias("_below")))
     at = join_on_keys(tied.where(F.col("total") == F.col("_v")), below.drop("_k", "_v"), by)
     at = at.select("security_currency", F.col("scenario").cast("double").alias("_s"),
                    (F.col("_k") - F.col("_below")).alias("_kk"))
-    pick = kth_smallest(at, by, "_s", "_kk")
+    pick = kth_smallest(at, by, "_s", "_kk", few_groups=True)
     out = join_on_keys(pick, value, by)
     return out.select("security_currency", F.col("_s").cast("bigint").alias("scenario"),
                       F.col("_v").alias("total"))
 
 
+def position_loss_contributions(spark: SparkSession, tables_dir: str | Tables,
+                                run_date: str | dt.date | None = None) -> DataFrame:
+    """What each position group adds to its currency's percentile scenario loss: the loss,
+    its share of the currency's total and its rank.  Only the scenarios picked are revalued."""
+    inp = read_hedge_inputs(spark, tables_dir, run_date)
+    validate_hedge_inputs(inp)
+    li = loss_inputs(spark, inp)
+    pick = percentile_scenario_of(currency_losses(li).checkpoint()).checkpoint()
+    scenarios = F.broadcast(pick.select("scenario").distinct())
+    picked = replace(li, shocks=li.shocks.join(scenarios, "scenario", "left_semi"))
+    rows = join_on_keys(losses_from_pairs(loss_pairs(picked)), F.broadcast(pick.withColumnRenamed(
+        "total", "_total")), ["security_currency", "scenario"])
+    loss = F.round(F.col("liab_linear") + F.col("liab_gamma") + F.col("bond") + F.col("bank"), 2)
+    by_loss = Window.partitionBy("security_currency").orderBy(F.desc("loss"))
+    return rows.withColumn("loss", loss).select(
+        *LOSS_KEYS, "scenario", "loss", F.try_divide("loss", "_total").alias("share"),
+        F.rank().over(by_loss).alias("loss_rank"))
+
+
 def approx_loss_percentile(spark: SparkSession, tables_dir: str | Tables,
                            run_date: str | dt.date | None = None,
                            accuracy: int = 10_000) -> DataFrame:

@@ -159,8 +159,9 @@ today AS (SELECT c.* FROM par_curves c, fd WHERE c.reporting_date = fd.f AND c.i
 base AS (SELECT c.* FROM par_curves c, ctx WHERE c.reporting_date = ctx.q AND c.ingestion_ts =
   (SELECT max(x.ingestion_ts) FROM par_curves x WHERE x.reporting_date = ctx.q))
 SELECT t.currency_code, t.curve_name, t.tenor,
-       round((t.parcurvevalue - b.parcurvevalue) * 100, 4) AS rate_change
+       round((max(t.parcurvevalue) - max(b.parcurvevalue)) * 100, 4) AS rate_change
 FROM today t JOIN base b USING (currency_code, curve_name, tenor)
+GROUP BY ALL
 """
 
 AVERAGE_STRESS_BY_CURRENCY_SQL = """
@@ -256,8 +257,9 @@ later AS (SELECT c.* FROM par_curves c, ctx WHERE c.reporting_date > ctx.q AND c
 base AS (SELECT c.* FROM par_curves c, ctx WHERE c.reporting_date = ctx.q AND c.ingestion_ts =
   (SELECT max(x.ingestion_ts) FROM par_curves x WHERE x.reporting_date = ctx.q))
 SELECT l.reporting_date, l.currency_code, l.curve_name, l.tenor,
-       round((l.parcurvevalue - b.parcurvevalue) * 100, 4) AS rate_change
+       round((max(l.parcurvevalue) - max(b.parcurvevalue)) * 100, 4) AS rate_change
 FROM later l JOIN base b USING (currency_code, curve_name, tenor)
+GROUP BY ALL
 """
 
 ALL: dict[str, str] = {

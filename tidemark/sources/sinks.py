@@ -1,10 +1,9 @@
 """Writing results.
 
-* ``write_load`` saves a stage result as one new load of an append-only table,
-  stamped with audit columns.  A Spark write job commits its files at job end, so a
-  stopped write leaves no visible load; a rerun writes a newer load that supersedes
-  whatever an earlier attempt left.
-* ``append_if_rows`` appends to a fact only when there is something to append.
+* ``write_load`` saves a stage result as one load of a table, stamped with audit columns,
+  in a partition of its own: a rerun with the same load time replaces it.
+* ``replace_partitions`` rewrites the partitions that a result has rows for.
+* ``save_findings`` keeps the full result of a check.
 * ``replace_partition`` replaces exactly one load of a load-partitioned table with
   ``INSERT OVERWRITE ... PARTITION``, leaving every other load untouched.
 
@@ -15,6 +14,7 @@ fresh folder under the session's shared ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 LOAD_PARTITION = "load_id"
 
+log = logging.getLogger(__name__)
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, from ``spark.checkpoint.dir``.
@@ -68,20 +70,27 @@ def audit_columns(ingestion_ts: dt.datetime, extra: Mapping[str, object] | None
 
 def write_load(df: DataFrame, path: str, ingestion_ts: dt.datetime,
                extra: Mapping[str, object] | None = None) -> None:
-    """Append ``df`` as one load stamped with ``ingestion_ts`` and the ``extra`` audit
-    literals (reporting date, run date, ...)."""
-    df.withColumns(audit_columns(ingestion_ts, extra)).write.mode("append").parquet(path)
-
-
-def append_if_rows(df: DataFrame, path: str, partition_by: str | None = None) -> bool:
-    """Append ``df`` to ``path`` only if it has rows; returns whether it wrote."""
-    if df.isEmpty():
-        return False
-    w = df.write.mode("append")
-    if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
-    return True
+    """Write ``df`` as the load of ``ingestion_ts``, with the ``extra`` audit literals
+    (reporting date, run date, ...).  A load has its own partition, so writing it again
+    replaces it and leaves the others."""
+    folder = f"{path}/{LOAD_PARTITION}={ingestion_ts:%Y%m%d%H%M%S%f}"
+    df.withColumns(audit_columns(ingestion_ts, extra)).write.mode("overwrite").parquet(folder)
+
+
+def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Write ``df``, replacing exactly the partitions that it has rows for."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
+def save_findings(findings: DataFrame, folder: str, name: str) -> int:
+    """Save every row of a findings table; log and return how many there are."""
+    path = f"{folder}/{name}"
+    findings.write.mode("overwrite").parquet(path)
+    n = findings.sparkSession.read.parquet(path).count()
+    if n:
+        log.warning("%s: %d findings, saved in %s", name, n, path)
+    return n
 
 
 def load_token(ts: Column) -> Column:

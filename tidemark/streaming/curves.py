@@ -18,17 +18,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.curves import CURVE_KEYS, curve_points
 from tidemark.plans.context import resolve_context
 from tidemark.sources import sinks
 from tidemark.sources.snapshots import newest_load_per
 from tidemark.sources.tables import Tables, tables
 
 
-def _overwrite_dates(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("reporting_date").parquet(path))
-
-
 def apply_curve_batch(spark: SparkSession, batch: DataFrame, quarter_end: dt.date,
                       current_dir: str, moves_dir: str) -> None:
     """Fold one batch of par-curve rows into the current snapshots and the moves."""
@@ -36,11 +32,16 @@ def apply_curve_batch(spark: SparkSession, batch: DataFrame, quarter_end: dt.dat
     if not touched:
         return
     old = sinks.read_or_none(spark, current_dir)
+    batch = batch.select("reporting_date", "ingestion_ts", *CURVE_KEYS, "parcurvevalue")
     pool = batch if old is None else batch.unionByName(
         old.where(F.col("reporting_date").isin(touched)))
     # Checkpointed: the snapshot being rewritten is also one of its inputs.
-    fresh = newest_load_per(pool, ["reporting_date"]).checkpoint()
-    _overwrite_dates(fresh, current_dir)
+    # Merged by load and curve point: a replayed row replaces itself, and a load that comes
+    # in two batches stays whole.
+    sinks.shared_dir(spark)
+    fresh = curve_points(newest_load_per(pool, ["reporting_date"]),
+                         ["reporting_date", "ingestion_ts", *CURVE_KEYS]).checkpoint()
+    sinks.replace_partitions(fresh, current_dir, "reporting_date")
     cur = spark.read.parquet(current_dir)
     base = cur.where(F.col("reporting_date") == F.lit(quarter_end))
     if quarter_end in touched:
@@ -52,7 +53,7 @@ def apply_curve_batch(spark: SparkSession, batch: DataFrame, quarter_end: dt.dat
         "reporting_date", "currency_code", "curve_name", "tenor",
         F.round((F.col("parcurvevalue") - F.col("_b")) * F.lit(100.0), 4).alias("rate_change"))
     if not moves.isEmpty() or quarter_end in touched:
-        _overwrite_dates(moves.checkpoint(), moves_dir)
+        sinks.replace_partitions(moves.checkpoint(), moves_dir, "reporting_date")
 
 
 def curve_moves_stream(spark: SparkSession, tables_dir: str | Tables,

@@ -3,8 +3,8 @@
 A streaming aggregation keeps the totals in checkpointed state; each micro-batch emits
 the groups it changed (update mode) and ``foreachBatch`` appends them, tagged with the
 batch id, to a change log.  The current totals are the latest version of each group,
-and a replayed batch rewrites identical rows under the same id, so the result is
-exactly-once.
+and a replayed batch replaces its own partition of the log, so no load is lost or counted
+twice.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def start_totals_stream(spark: SparkSession, stream: DataFrame, log_dir: str, ch
     """Start the totals query over an exposure ``stream``; processes what is available."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(log_dir)
+        sinks.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), log_dir, "batch_id")
 
     return (load_totals(stream).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint).foreachBatch(write)
@@ -43,8 +43,7 @@ def current_totals(spark: SparkSession, log_dir: str) -> DataFrame:
     log = spark.read.parquet(log_dir)
     w = Window.partitionBy(*GROUP)
     return (log.withColumn("_last", F.max("batch_id").over(w))
-            .where(F.col("batch_id") == F.col("_last")).select(*GROUP, "rows", "dv01")
-            .distinct())
+            .where(F.col("batch_id") == F.col("_last")).select(*GROUP, "rows", "dv01"))
 
 
 def dv01_load_totals_stream(spark: SparkSession, tables_dir: str | Tables,
