@@ -22,6 +22,11 @@ def date_key(d: dt.date) -> int:
     return d.year * 10000 + d.month * 100 + d.day
 
 
+def quarter_end_before(d: dt.date) -> dt.date:
+    """The last quarter end before a date; of a quarter end, the one before it."""
+    return d.replace(month=d.month - (d.month - 1) % 3, day=1) - dt.timedelta(days=1)
+
+
 def first_of_next_month_py(d: dt.date) -> dt.date:
     nxt = d.replace(day=28) + dt.timedelta(days=4)
     return nxt.replace(day=1)

@@ -27,13 +27,15 @@ def curve_points(curves: DataFrame, keys: Sequence[str] = CURVE_KEYS,
 
 
 def snapshot_diff(today: DataFrame, base: DataFrame, keys: Sequence[str] = CURVE_KEYS,
-                  value: str = "parcurvevalue", out: str = "rate_change") -> DataFrame:
+                  value: str = "parcurvevalue", out: str = "rate_change",
+                  by: Sequence[str] = ()) -> DataFrame:
     """Move in basis points between two snapshots of a curve table, matched exactly on
-    ``keys``; points missing on either side are absent; rounded half away from zero."""
-    t = curve_points(today, keys, value).withColumnRenamed(value, "_today")
+    ``keys``; points missing on either side are absent; rounded half away from zero.
+    ``today`` may hold several snapshots, told apart by the columns ``by``."""
+    t = curve_points(today, [*by, *keys], value).withColumnRenamed(value, "_today")
     b = curve_points(base, keys, value).withColumnRenamed(value, "_base")
     return t.join(b, list(keys), "inner").select(
-        *keys, F.round((F.col("_today") - F.col("_base")) * F.lit(100.0), 4).alias(out))
+        *by, *keys, F.round((F.col("_today") - F.col("_base")) * F.lit(100.0), 4).alias(out))
 
 
 def parse_labels(df: DataFrame, label: str = "scenario_name") -> DataFrame:

@@ -98,3 +98,28 @@ def kth_per_measure(df: DataFrame, by: Sequence[str], measures: Sequence[str], k
     """``kth_smallest`` of several measures at once; returns (by..., measure, value)."""
     long = df.unpivot([*by, k], list(measures), "measure", "value")
     return kth_smallest(long, [*by, "measure"], "value", k, **kw)
+
+
+def rank_from_top(df: DataFrame, by: Sequence[str], value: str, out: str,
+                  parts: int = 200) -> DataFrame:
+    """``df`` with ``out`` = 1 + the rows of the group ``by`` with a greater ``value``.  The
+    distinct values of a group are dealt over about ``parts`` ranges, each ranked on its own
+    and moved by the rows above it, so no task sorts a whole group.  For few groups, such as
+    currencies; ``df`` is read more than once."""
+    by = list(by)
+    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
+    cuts = counts.groupBy(*by).agg(
+        F.percentile_approx(value, [i / parts for i in range(1, parts)]).alias("_cuts"))
+    dealt = join_on_keys(counts, F.broadcast(cuts), by).withColumn(
+        "_part", F.size(F.filter("_cuts", lambda c: c <= F.col(value)))).drop("_cuts")
+
+    def above(w):
+        return F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    sizes = dealt.groupBy(*by, "_part").agg(F.sum("_n").alias("_n"))
+    higher = sizes.select(*by, "_part", above(
+        Window.partitionBy(*by).orderBy(F.desc("_part"))).alias("_higher"))
+    within = dealt.withColumn("_above", above(Window.partitionBy(*by, "_part").orderBy(F.desc(value))))
+    ranks = join_on_keys(within, F.broadcast(higher), [*by, "_part"]).select(
+        *by, value, (1 + F.col("_above") + F.col("_higher")).cast("int").alias(out))
+    return join_on_keys(df, ranks, [*by, value])

@@ -13,14 +13,19 @@ from tidemark.operators.lookups import FALLBACK_CURRENCY
 from tidemark.operators.reshape import tenor_columns
 
 
-def require_nonempty(slices: Mapping[str, DataFrame]) -> None:
-    """Raise if any slice has no rows; all slices are probed in one job."""
+def empty_slices(slices: Mapping[str, DataFrame]) -> list[str]:
+    """The names of the slices without rows; all are probed in one job."""
     probe = None
     for name, df in slices.items():
         p = df.limit(1).select(F.lit(name).alias("name"))
         probe = p if probe is None else probe.unionByName(p)
     present = {r["name"] for r in probe.collect()} if probe is not None else set()
-    empty = [n for n in slices if n not in present]
+    return [n for n in slices if n not in present]
+
+
+def require_nonempty(slices: Mapping[str, DataFrame]) -> None:
+    """Raise if any slice has no rows."""
+    empty = empty_slices(slices)
     if empty:
         raise ValueError(f"empty input slices: {', '.join(empty)}")
 
@@ -96,16 +101,6 @@ def missing_tenors(partial: DataFrame, shock_slice: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("tenor")).alias("tenors")))
 
 
-def incomplete_curves(pairs: DataFrame, partial: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Loss rows built from a number of tenors other than 0 and the exposure's distinct
-    tenor count; unclassified holdings are not checked."""
-    expected = partial.select(F.countDistinct(F.round("tenor", 6))).scalar()
-    return (pairs.where(F.col("asset_holding").isNotNull()
-                        & (F.col("tenors_used") != 0) & (F.col("tenors_used") != expected))
-            .select(*keys, "scenario", F.col("tenors_used").cast("bigint").alias("tenors_used"),
-                    expected.cast("bigint").alias("expected")))
-
-
 def unmatched_gamma(partial: DataFrame, hierarchy: DataFrame, gamma: DataFrame,
                     level: str = "segment") -> DataFrame:
     """Liability groups with no gamma value, with their segment.  At ``level`` portfolio the

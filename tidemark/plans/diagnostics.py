@@ -156,7 +156,7 @@ def missing_shock_tenors(spark: SparkSession, tables_dir: str | Tables,
 def incomplete_loss_curves(spark: SparkSession, tables_dir: str | Tables,
                            run_date: str | dt.date | None = None) -> DataFrame:
     _, li = _hedge(spark, tables_dir, run_date)
-    return Q.incomplete_curves(H.loss_pairs(li), li.partial, H.LOSS_KEYS)
+    return H.incomplete_curves(li)
 
 
 def shock_fallback_currencies(spark: SparkSession, tables_dir: str | Tables,
@@ -306,12 +306,8 @@ def curve_moves_history(spark: SparkSession, tables_dir: str | Tables,
     q = resolve_context(t.dim_members, run_date).quarter_end
     c = t.par_curves
     later = newest_load_per(c, ["reporting_date"], F.col("reporting_date") > F.lit(q))
-    later = C.curve_points(later, ["reporting_date", *C.CURVE_KEYS])
-    base = C.curve_points(newest_load(c, F.col("reporting_date") == F.lit(q))).withColumnRenamed(
-        "parcurvevalue", "_b")
-    return later.join(base, list(C.CURVE_KEYS), "inner").select(
-        "reporting_date", *C.CURVE_KEYS,
-        F.round((F.col("parcurvevalue") - F.col("_b")) * F.lit(100.0), 4).alias("rate_change"))
+    return C.snapshot_diff(later, newest_load(c, F.col("reporting_date") == F.lit(q)),
+                           by=["reporting_date"])
 
 
 def grid_reconciliation_gap(spark: SparkSession, tables_dir: str | Tables,

@@ -28,8 +28,9 @@ from tidemark.operators import curves as C
 from tidemark.operators import quality as Q
 from tidemark.plans.context import RunContext, resolve_context
 from tidemark.sources import sinks
-from tidemark.sources.snapshots import latest_per_part, latest_period, newest_load
-from tidemark.sources.tables import EXPECTED_COLUMNS, Tables, tables
+from tidemark.sources.snapshots import (latest_per_part, latest_period, newest_load,
+                                        newest_load_per)
+from tidemark.sources.tables import EXPECTED_COLUMNS, Tables, TablesAsOf, tables
 
 KEY = ("country_name", "lowest_level_portfolio_name", "tax_indicator_name",
        "balance_sheet_component_name", "ifrs_earnings_component_name", "currency_code",
@@ -38,6 +39,8 @@ GROUP = (*KEY, "forecast_type", "model_input")
 
 # Configured segment overrides: portfolio name -> liability segment.
 SEGMENT_OVERRIDES = {"ISLAND SURPLUS": "USD Risk Free"}
+# The overrides tried out by the what-if forecast.
+WHAT_IF_OVERRIDES = {"ISLAND SURPLUS": "USD Par", "PENSION RISK TRANSFER": "CAD Risk Free"}
 
 # Accepted (tax indicator, balance-sheet component, earnings component) combinations.
 COMPONENT_COMBINATIONS = (
@@ -235,24 +238,31 @@ def model_inputs_of(inp: ForecastInputs) -> DataFrame:
             .distinct())
 
 
-def interpolated_impacts_of(grid: DataFrame, blended: DataFrame, boundary: str = "natural",
-                            normalize_keys: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
+def revalued_grid(grid: DataFrame, blended: DataFrame, at: Mapping[str, str],
+                  boundary: str = "natural", normalize_keys: bool = False,
+                  by: tuple[str, ...] = ()) -> DataFrame:
+    """Grid rows that have a blended move, revalued through their spline: ``at`` maps each new
+    column to the column of ``blended`` that holds the rate move."""
     b = blended.select(*by, F.col("lowest_level_portfolio_name").alias("_bp"),
                        F.col("currency_code").alias("_bc"), F.col("tenor").alias("_bt"),
-                       "total_rate_change_base", "total_rate_change_down50",
-                       "total_rate_change_up50")
+                       *at.values())
     if normalize_keys:
         name_match = normalize_name("lowest_level_portfolio_name") == normalize_name("_bp")
     else:
         name_match = F.col("lowest_level_portfolio_name") == F.col("_bp")
     j = grid.join(b, name_match & (F.col("currency_code") == F.col("_bc"))
                   & (F.col("tenor").cast("double") == F.col("_bt")), "inner")
-    j = C.spline_revalue(j, {"_ib": F.col("total_rate_change_base"),
-                             "_id": F.col("total_rate_change_down50"),
-                             "_iu": F.col("total_rate_change_up50")}, boundary=boundary)
-    j = j.withColumns({"interp_category": classify_contains(F.col("model_input"), CATEGORY_RULES),
-                       "balance_sheet_component_name": F.lit("Net"),
-                       "ifrs_earnings_component_name": F.lit("OCI")})
+    j = C.spline_revalue(j, {new: F.col(move) for new, move in at.items()}, boundary=boundary)
+    return j.withColumns({"balance_sheet_component_name": F.lit("Net"),
+                          "ifrs_earnings_component_name": F.lit("OCI")})
+
+
+def interpolated_impacts_of(grid: DataFrame, blended: DataFrame, boundary: str = "natural",
+                            normalize_keys: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
+    j = revalued_grid(grid, blended, {"_ib": "total_rate_change_base",
+                                      "_id": "total_rate_change_down50",
+                                      "_iu": "total_rate_change_up50"}, boundary, normalize_keys, by)
+    j = j.withColumn("interp_category", classify_contains(F.col("model_input"), CATEGORY_RULES))
     return (j.groupBy(*by, *KEY, "interp_category", "tenor")
             .agg(F.sum("_ib").alias("interp_base"), F.sum("_id").alias("interp_down50"),
                  F.sum("_iu").alias("interp_up50")))
@@ -300,6 +310,26 @@ def daily_capital_of(inp: ForecastInputs, sens: DataFrame, by: tuple[str, ...] =
                     F.lit(inp.context.run_date).alias("run_date"))
 
 
+def dated_capital(inp: ForecastInputs, grid: DataFrame, moves: DataFrame,
+                  dates: list[dt.date]) -> DataFrame:
+    """The forecast of several ``dates`` in one plan; ``moves`` has a ``forecast_date``."""
+    by = ("forecast_date",)
+    weights = portfolio_weights(inp.hierarchy, inp.weights).withColumn(
+        "forecast_date", F.explode(F.array(*[F.lit(d) for d in sorted(dates)])))
+    imp = interpolated_impacts_of(grid, C.blend_spreads(moves, weights, by=by), by=by)
+    return daily_capital_of(inp, forecast_sensitivities_of(imp, by=by), by=by)
+
+
+def capital_change(old: DataFrame, new: DataFrame, old_name: str, new_name: str,
+                   keys: tuple[str, ...] = KEY) -> DataFrame:
+    """The capital of two forecasts per key, null where one lacks the key, and its change."""
+    none = F.lit(None).cast("double")
+    both = old.select(*keys, F.col("ir_ec_down").alias(old_name), none.alias(new_name)).unionByName(
+        new.select(*keys, none.alias(old_name), F.col("ir_ec_down").alias(new_name)))
+    return both.groupBy(*keys).agg(F.max(old_name).alias(old_name), F.max(new_name).alias(new_name)
+                                   ).withColumn("change", F.round(F.col(new_name) - F.col(old_name), 2))
+
+
 # ---------------------------------------------------------------- the run
 
 class StopRequested(Exception):
@@ -639,12 +669,7 @@ def daily_capital_backfill(spark: SparkSession, tables_dir: str | Tables,
     moves = curve_moves_history(spark, t, run_date).withColumnRenamed("reporting_date",
                                                                       "forecast_date")
     dates = [r[0] for r in moves.select("forecast_date").distinct().collect()]
-    by = ("forecast_date",)
-    weights = portfolio_weights(inp.hierarchy, inp.weights).withColumn(
-        "forecast_date", F.explode(F.array(*[F.lit(d) for d in sorted(dates)])))
-    blended = C.blend_spreads(moves, weights, by=by)
-    imp = interpolated_impacts_of(run.sensitivity_grid(), blended, by=by)
-    out = daily_capital_of(inp, forecast_sensitivities_of(imp, by=by), by=by)
+    out = dated_capital(inp, run.sensitivity_grid(), moves, dates)
     path = output_dir or sinks.workspace(spark, "daily-capital-backfill")
     sinks.replace_partitions(out, path, "forecast_date")
     saved = spark.read.schema(out.schema).parquet(path).select(*out.columns)
@@ -663,3 +688,68 @@ def capital_day_over_day(spark: SparkSession, tables_dir: str | Tables,
     return out.where(F.col("previous_date").isNotNull()).select(
         *KEY, "forecast_date", "previous_date", "ir_ec_down", "previous_ir_ec_down",
         (F.col("ir_ec_down") - F.col("previous_ir_ec_down")).alias("change"))
+
+
+def value_change_by_driver(spark: SparkSession, tables_dir: str | Tables,
+                           run_date: str | dt.date | None = None) -> DataFrame:
+    """How much each portfolio's value moved since the quarter end, split into risk-free rates
+    and credit spreads; what both do jointly counts as spreads."""
+    run = _run(spark, tables_dir, run_date=run_date)
+    moved = revalued_grid(run.sensitivity_grid(), run.blended_moves(),
+                          {"_all": "total_rate_change_base", "_rates": "other_rf"})
+    return moved.groupBy(*KEY).agg(F.sum("_all").alias("value_change"),
+                                   F.sum("_rates").alias("rate_effect")).withColumn(
+        "spread_effect", F.round(F.col("value_change") - F.col("rate_effect"), 2))
+
+
+def capital_assumption_impact(spark: SparkSession, tables_dir: str | Tables,
+                              run_date: str | dt.date | None = None, other_rate: float = 25,
+                              segment_overrides: Mapping[str, str] = WHAT_IF_OVERRIDES) -> DataFrame:
+    """What a constant rate change (whole basis points; a fraction is cut off) and other
+    segment overrides would do to the forecast."""
+    run = _run(spark, tables_dir, run_date=run_date)
+    sinks.shared_dir(spark)
+    grid = run.sensitivity_grid().checkpoint()
+    moves = run.curve_moves().checkpoint()
+
+    def capital(**assumptions) -> DataFrame:
+        blended = blended_moves_of(run.inputs, moves, **assumptions)
+        return daily_capital_of(run.inputs, forecast_sensitivities_of(
+            interpolated_impacts_of(grid, blended)))
+
+    return capital_change(capital(), capital(other_rate=int(other_rate), overrides=segment_overrides),
+                          "ir_ec_down", "what_if_ir_ec_down")
+
+
+def capital_revision_history(spark: SparkSession, tables_dir: str | Tables,
+                             run_date: str | dt.date | None = None) -> DataFrame:
+    """How far each date's forecast was revised by inputs that came after the date's first
+    curves.  Dates that could see the same loads of the other inputs share one plan."""
+    t = tables(spark, tables_dir)
+    q = F.lit(resolve_context(t.dim_members, run_date).quarter_end)
+    day = F.col("reporting_date")
+    first_loads = {r[0]: r[1] for r in t.par_curves.where(day > q).groupBy("reporting_date")
+                   .agg(F.min("ingestion_ts")).collect()}
+    others = [t.par_curves.where(day == q), t.ref_weights, t.portfolio_hierarchy,
+              t.gam_sensitivities, t.stress_sizes]
+    loads = [r[0] for r in reduce(DataFrame.union, [o.select("ingestion_ts") for o in others])
+             .where(F.col("ingestion_ts").isNotNull()).distinct().collect()]
+    sharing: dict[int, list[dt.date]] = {}
+    for date, moment in first_loads.items():
+        sharing.setdefault(sum(load <= moment for load in loads), []).append(date)
+    keys = ("forecast_date", *KEY)
+    latest = daily_capital_backfill(spark, t, run_date)
+    first = latest.limit(0)
+    for dates in sharing.values():
+        run = _run(spark, TablesAsOf(t, first_loads[dates[0]]), run_date=run_date,
+                   forecast_date=dates[0], validate=False)
+        i = run.inputs
+        if Q.empty_slices({"curves": i.curves_base, "weights": i.weights, "hierarchy": i.hierarchy,
+                           "sensitivities": i.sensitivities, "stress": i.stress}):
+            continue
+        curves = newest_load_per(t.par_curves, ["reporting_date"], day.isin(dates), earliest=True)
+        moves = C.snapshot_diff(curves, i.curves_base, by=["reporting_date"]).withColumnRenamed(
+            "reporting_date", "forecast_date")
+        # Saved one by one, so that the plan does not grow with the number of restatements.
+        first = first.unionByName(dated_capital(i, run.sensitivity_grid(), moves, dates).checkpoint())
+    return capital_change(first, latest, "first_ir_ec_down", "ir_ec_down", keys)

@@ -17,15 +17,17 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import first_of_next_month_py
+from tidemark.functions.dates import first_of_next_month_py, quarter_end_before
 from tidemark.functions.text import clean_code, int_text, normalize_name
 from tidemark.operators import lookups as L
 from tidemark.operators import quality as Q
-from tidemark.operators.percentiles import kth_per_measure, kth_smallest, nearest_rank
+from tidemark.operators.percentiles import (kth_per_measure, kth_smallest, nearest_rank,
+                                            rank_from_top)
 from tidemark.operators.reshape import join_on_keys, tenor_columns, unpivot_tenors
 from tidemark.operators.scenarios import (convexity_term, dot_shock, leg_totals,
                                           matched_entries, pair_with_scenarios, shock_rows,
@@ -318,24 +320,24 @@ def portfolio_losses_portfolio_gamma(spark: SparkSession, tables_dir: str | Tabl
     return _portfolio_losses(spark, tables_dir, run_date, "portfolio")
 
 
-def currency_losses(li: LossInputs) -> DataFrame:
-    """Scenario loss per currency, revaluing exposure summed per (currency, holding,
-    tenor).  The convexity term is counted once per liability group that matched a
-    shock at the scenario, as the position-level losses count it."""
+def summed_losses(li: LossInputs, by: tuple[str, ...] = ("security_currency",)) -> DataFrame:
+    """Scenario loss per ``by`` (the currency, or it and the portfolio), revaluing exposure
+    summed per (``by``, holding, tenor).  The convexity term is counted once per liability
+    group that matched a shock at the scenario, as the position-level losses count it."""
     p = li.partial
-    per_tenor = (p.groupBy("security_currency", "asset_holding", F.round("tenor", 6).alias("tenor"))
+    per_tenor = (p.groupBy(*by, "asset_holding", F.round("tenor", 6).alias("tenor"))
                  .agg(F.sum("partial_dv01").alias("amount")))
-    entries = per_tenor.groupBy("security_currency").agg(
+    entries = per_tenor.groupBy(*by).agg(
         F.collect_list(F.struct("asset_holding", "tenor", "amount")).alias("entries"))
     liab = tenor_profile(p.where(F.col("asset_holding") == "liability"), list(LOSS_KEYS),
                          amount="partial_dv01")
     liab = _with_gamma(liab, li)
-    sigs = (liab.select("security_currency", "gamma",
+    sigs = (liab.select(*by, "gamma",
                         F.array_sort(F.transform("entries", lambda e: e["tenor"])).alias("tenors"))
-            .groupBy("security_currency", "tenors").agg(F.sum("gamma").alias("gamma"))
-            .groupBy("security_currency")
+            .groupBy(*by, "tenors").agg(F.sum("gamma").alias("gamma"))
+            .groupBy(*by)
             .agg(F.collect_list(F.struct("tenors", "gamma")).alias("signatures")))
-    profile = _resolve(entries.join(sigs, "security_currency", "left"), li)
+    profile = _resolve(join_on_keys(entries, sigs, by, "left"), li)
     scen = _scenario_rows(li, profile)
     paired = _pair(profile, scen)
     m = F.col("shock_map")
@@ -354,9 +356,9 @@ def currency_losses(li: LossInputs) -> DataFrame:
         F.lit(0.0).cast("double"), lambda acc, s: acc + s["gamma"])
     liab_gamma = F.coalesce(convexity_term(F.col("avg_shock"), gamma_sum), F.lit(0.0))
     out = paired.where(present).select(
-        "security_currency", "scenario", leg("liability").alias("liab_linear"),
+        *by, "scenario", leg("liability").alias("liab_linear"),
         liab_gamma.alias("liab_gamma"), leg("bond").alias("bond"), leg("bank").alias("bank"))
-    return out.select("security_currency", "scenario", "liab_linear", "liab_gamma",
+    return out.select(*by, "scenario", "liab_linear", "liab_gamma",
                       (F.col("liab_linear") + F.col("liab_gamma")).alias("liab_total"),
                       "bond", "bank",
                       (F.col("liab_linear") + F.col("liab_gamma") + F.col("bond")
@@ -370,7 +372,7 @@ def _reporting(spark, tables_dir, run_date, gamma_level, quarter_end=None,
     li = loss_inputs(spark, inp, gamma_level)
     if report:
         report_hedge_diagnostics(spark, inp, li)
-    return currency_losses(li)
+    return summed_losses(li)
 
 
 def reporting_losses(spark: SparkSession, tables_dir: str | Tables,
@@ -397,11 +399,33 @@ def report_hedge_diagnostics(spark: SparkSession, inp: HedgeInputs, li: LossInpu
         sinks.save_findings(Q.unmatched_gamma(li.partial, li.hierarchy, li.gamma, li.gamma_level),
                             folder, "unmatched_gamma")
         sinks.save_findings(Q.missing_tenors(li.partial, inp.shocks), folder, "missing_tenors")
-        sinks.save_findings(Q.incomplete_curves(loss_pairs(li), li.partial, LOSS_KEYS), folder,
-                            "incomplete_curves")
+        sinks.save_findings(incomplete_curves(li), folder, "incomplete_curves")
     return folder
 
 
+def incomplete_curves(li: LossInputs) -> DataFrame:
+    """Loss rows built from a number of tenors other than 0 and the exposure's distinct
+    tenor count; unclassified holdings are not checked.  Groups that share their tenors are
+    checked once per scenario, and only what falls short is brought back to the groups."""
+    groups = tenor_profile(li.partial.where(F.col("asset_holding").isNotNull()), LOSS_KEYS,
+                           amount="partial_dv01")
+    groups = L.resolve_currency(groups, "security_currency", li.shocks.select("currency"),
+                                "shock_ccy")
+    groups = groups.select(*LOSS_KEYS, F.struct("shock_ccy", F.array_sort(
+        F.transform("entries", lambda e: e["tenor"])).alias("tenors")).alias("curve"))
+    curves = groups.select(F.col("curve").alias("short_curve"),
+                           F.col("curve.shock_ccy").alias("shock_ccy")).distinct()
+    used = F.size(F.filter("short_curve.tenors",
+                           lambda t: F.try_element_at("shock_map", t).isNotNull()))
+    expected = li.partial.select(F.countDistinct(F.round("tenor", 6))).scalar()
+    short = (pair_with_scenarios(curves, "shock_ccy", shock_rows(li.shocks))
+             .select("short_curve", "scenario", used.cast("bigint").alias("tenors_used"),
+                     expected.cast("bigint").alias("expected"))
+             .where((F.col("tenors_used") != 0) & (F.col("tenors_used") != F.col("expected"))))
+    return pair_with_scenarios(groups, "curve", short, "short_curve").select(
+        *LOSS_KEYS, "scenario", "tenors_used", "expected")
+
+
 # ---------------------------------------------------------------- percentile reports
 
 def percentile_report(losses: DataFrame, by: list[str], measures=MEASURES,
@@ -409,7 +433,7 @@ def percentile_report(losses: DataFrame, by: list[str], measures=MEASURES,
     """Per group, the nearest-rank ``p`` percentile of each measure independently, with
     n the group's distinct scenario count; 0 when a measure has fewer than k values."""
     n = losses.groupBy(*by).agg(F.countDistinct("scenario").alias("_n"))
-    few = by == ["security_currency"]  # bounded by the currency codes
+    few = "lowest_level_portfolio_name" not in by  # else bounded by quarters and currency codes
     ranked = join_on_keys(losses, F.broadcast(n) if few else n, by).select(
         *by, *measures, nearest_rank(p, F.col("_n")).alias("_k"))
     vals = kth_per_measure(ranked, by, list(measures), "_k", few_groups=few)
@@ -439,7 +463,7 @@ def hedge_ineffectiveness_portfolio_gamma(spark: SparkSession, tables_dir: str |
     li = loss_inputs(spark, inp, "portfolio")
     if report:
         report_hedge_diagnostics(spark, inp, li, full=True)
-    rep = currency_losses(li).checkpoint()
+    rep = summed_losses(li).checkpoint()
     return percentile_report(rep, ["security_currency"]).orderBy("security_currency")
 
 
@@ -447,19 +471,63 @@ def hedge_ineffectiveness_by_quarter(spark: SparkSession, tables_dir: str | Tabl
                                      ) -> DataFrame:
     """The report for every quarter end that has shocks."""
     t = tables(spark, tables_dir)
-    quarters = [r[0] for r in t.ear_shocks.select("effective_date").distinct().collect()]
-    parts = []
-    for q in sorted(quarters):
-        inp = read_hedge_inputs(spark, t, quarter_end=q)
-        li = loss_inputs(spark, inp, "segment")
-        rep = percentile_report(currency_losses(li), ["security_currency"])
-        parts.append(rep.select(F.lit(q).alias("quarter_end"), "*"))
-    if not parts:
+    quarters = [r[0] for r in t.ear_shocks.select("effective_date").distinct()
+                .where(F.col("effective_date").isNotNull()).collect()]
+    if not quarters:
         raise ValueError("no shock quarter ends")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    losses = {q: summed_losses(loss_inputs(spark, read_hedge_inputs(spark, t, quarter_end=q)))
+              for q in sorted(quarters)}
+    return percentile_report(labelled(losses, "quarter_end"), ["quarter_end", "security_currency"])
+
+
+def labelled(losses: dict, label: str) -> DataFrame:
+    """Several loss tables as one saved table, each with its key in column ``label``."""
+    return reduce(DataFrame.unionByName, [df.select(F.lit(key).alias(label), "*")
+                                          for key, df in losses.items()]).checkpoint()
+
+
+def hedge_loss_change_by_cause(spark: SparkSession, tables_dir: str | Tables,
+                               run_date: str | dt.date | None = None) -> DataFrame:
+    """Why each currency's percentile loss changed since the previous quarter.  The dated
+    inputs move to the new quarter one after another (exposures, FX rates, shocks, gamma),
+    and each effect is the change of the total that its move brings."""
+    t = tables(spark, tables_dir)
+    new = read_hedge_inputs(spark, t, run_date)
+    validate_hedge_inputs(new)
+    old = read_hedge_inputs(spark, t, quarter_end=quarter_end_before(new.quarter_end))
+    before = loss_inputs(spark, old)
+    exposures = loss_inputs(spark, replace(old, exposures=new.exposures))
+    fx = loss_inputs(spark, replace(old, exposures=new.exposures, fx=new.fx))
+    shocks = replace(fx, shocks=L.shock_keyed(new.shocks), avg=L.avg_shock_keyed(new.avg_shocks))
+    gamma = replace(shocks, gamma=L.gamma_keyed(new.gamma, "segment"))
+    moves = [before, exposures, fx, shocks, gamma]
+    losses = labelled({i: summed_losses(li) for i, li in enumerate(moves)}, "step")
+    report = percentile_report(losses, ["step", "security_currency"], measures=("total",))
+    totals = report.groupBy("security_currency").agg(
+        *[F.coalesce(F.max(F.when(F.col("step") == i, F.col("total"))), F.lit(0.0)).alias(f"_{i}")
+          for i in range(len(moves))])
+    effects = [F.round(F.col(f"_{i}") - F.col(f"_{i - 1}"), 2).alias(f"{name}_effect")
+               for i, name in enumerate(("exposure", "fx", "shock", "gamma"), 1)]
+    return totals.select("security_currency", F.col("_0").alias("previous_total"), *effects,
+                         F.col("_4").alias("total"))
+
+
+def diversified_hedge_loss(spark: SparkSession, tables_dir: str | Tables,
+                           run_date: str | dt.date | None = None) -> DataFrame:
+    """The percentile loss of all currencies together, per measure, and how much less it is
+    than the sum of the currencies' own percentile losses."""
+    rep = _reporting(spark, tables_dir, run_date, "segment").checkpoint()
+    company = rep.groupBy(F.lit("company").alias("unit"), "scenario").agg(
+        *[F.sum(m).alias(m) for m in MEASURES])
+    together = percentile_report(company, ["unit"]).unpivot(
+        ["unit"], list(MEASURES), "measure", "diversified_loss")
+    alone = (percentile_report(rep, ["security_currency"])
+             .unpivot(["security_currency"], list(MEASURES), "measure", "loss")
+             .groupBy("measure").agg(F.sum("loss").alias("standalone_loss")))
+    n = rep.select(F.countDistinct("scenario")).scalar()
+    return alone.join(together, "measure").select(
+        "measure", n.alias("scenarios"), "standalone_loss", "diversified_loss",
+        F.round(F.col("standalone_loss") - F.col("diversified_loss"), 2).alias("diversification"))
 
 
 def loss_percentile_levels(spark: SparkSession, tables_dir: str | Tables,
@@ -519,16 +587,15 @@ def position_loss_contributions(spark: SparkSession, tables_dir: str | Tables,
     inp = read_hedge_inputs(spark, tables_dir, run_date)
     validate_hedge_inputs(inp)
     li = loss_inputs(spark, inp)
-    pick = percentile_scenario_of(currency_losses(li).checkpoint()).checkpoint()
+    pick = percentile_scenario_of(summed_losses(li).checkpoint()).checkpoint()
     scenarios = F.broadcast(pick.select("scenario").distinct())
     picked = replace(li, shocks=li.shocks.join(scenarios, "scenario", "left_semi"))
     rows = join_on_keys(losses_from_pairs(loss_pairs(picked)), F.broadcast(pick.withColumnRenamed(
         "total", "_total")), ["security_currency", "scenario"])
     loss = F.round(F.col("liab_linear") + F.col("liab_gamma") + F.col("bond") + F.col("bank"), 2)
-    by_loss = Window.partitionBy("security_currency").orderBy(F.desc("loss"))
-    return rows.withColumn("loss", loss).select(
-        *LOSS_KEYS, "scenario", "loss", F.try_divide("loss", "_total").alias("share"),
-        F.rank().over(by_loss).alias("loss_rank"))
+    shares = rows.withColumn("loss", loss).select(
+        *LOSS_KEYS, "scenario", "loss", F.try_divide("loss", "_total").alias("share")).checkpoint()
+    return rank_from_top(shares, ["security_currency"], "loss", "loss_rank")
 
 
 def approx_loss_percentile(spark: SparkSession, tables_dir: str | Tables,
@@ -547,14 +614,9 @@ def portfolio_loss_percentile(spark: SparkSession, tables_dir: str | Tables,
     """95th-percentile total and liability total per currency and portfolio."""
     inp = read_hedge_inputs(spark, tables_dir, run_date)
     validate_hedge_inputs(inp)
-    pl = losses_from_pairs(loss_pairs(loss_inputs(spark, inp, "segment")))
     by = ["security_currency", "lowest_level_portfolio_name"]
-    s = pl.groupBy(*by, "scenario").agg(*[F.sum(m).alias(m) for m in
-                                          ("liab_linear", "liab_gamma", "bond", "bank")])
-    s = s.select(*by, "scenario",
-                 (F.col("liab_linear") + F.col("liab_gamma")).alias("liab_total"),
-                 (F.col("liab_linear") + F.col("liab_gamma") + F.col("bond") + F.col("bank")
-                  ).alias("total")).checkpoint()
+    s = summed_losses(loss_inputs(spark, inp), tuple(by)).select(
+        *by, "scenario", "liab_total", "total").checkpoint()
     rep = percentile_report(s, by, measures=("liab_total", "total"))
     n = s.groupBy(*by).agg(F.count(F.lit(1)).alias("scenarios"))
     out = join_on_keys(rep, n, by)
@@ -566,8 +628,15 @@ def gamma_multiplicity(spark: SparkSession, tables_dir: str | Tables,
     """Portfolios whose non-zero gamma is counted once per legal entity."""
     inp = read_hedge_inputs(spark, tables_dir, run_date)
     li = loss_inputs(spark, inp, "segment")
-    pairs = loss_pairs(li).where(F.col("asset_holding") == "liability")
-    g = (pairs.groupBy("security_currency", "lowest_level_portfolio_name")
+    # A group counts if any of its tenors has a shock; currencies times tenors are few.
+    tenors = L.resolve_currency(li.partial.where(F.col("asset_holding") == "liability"),
+                                "security_currency", li.shocks.select("currency"), "shock_ccy")
+    shocked = li.shocks.where(F.col("shock").isNotNull()).select(
+        F.col("currency").alias("_c"), F.col("tenor").alias("_t")).distinct()
+    groups = (tenors.join(F.broadcast(shocked), (F.col("shock_ccy") == F.col("_c"))
+                          & (F.round("tenor", 6) == F.col("_t")), "left_semi")
+              .select(*LOSS_KEYS).distinct())
+    g = (_with_gamma(groups, li).groupBy("security_currency", "lowest_level_portfolio_name")
          .agg(F.countDistinct("legal_id").alias("legal_entities"), F.max("gamma").alias("gamma"))
          .where(F.col("gamma") != 0))
     return g.select("security_currency", "lowest_level_portfolio_name", "legal_entities",

@@ -28,14 +28,15 @@ def newest_load(df: DataFrame, where: Column | None = None, ts: str = LOAD_TS) -
 
 
 def newest_load_per(df: DataFrame, keys: Sequence[str], where: Column | None = None,
-                    ts: str = LOAD_TS) -> DataFrame:
-    """Per value of ``keys`` (nulls a group of their own), the rows of its newest load.
+                    ts: str = LOAD_TS, earliest: bool = False) -> DataFrame:
+    """Per value of ``keys`` (nulls a group of their own), the rows of its newest load, or
+    with ``earliest`` of its first one.
 
-    The per-key maxima hold one row per key value (feeds, business dates, file parts:
+    The load times per key hold one row per key value (feeds, business dates, file parts:
     calendar-bounded, not data-bounded), so they are broadcast into a semi join.
     """
     d = df.where(where) if where is not None else df
-    latest = d.groupBy(*keys).agg(F.max(ts).alias("_newest"))
+    latest = d.groupBy(*keys).agg((F.min(ts) if earliest else F.max(ts)).alias("_newest"))
     cond = [d[k].eqNullSafe(latest[k]) for k in keys] + [d[ts] == latest["_newest"]]
     return d.join(F.broadcast(latest), cond, "left_semi")
 

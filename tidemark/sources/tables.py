@@ -6,9 +6,11 @@ Each input is one Parquet dataset under a tables directory, named after the tabl
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Tenor columns of the exposure feed: ``dv01_<months>m``.
 DV01_MONTHS = (1, 3, 6, 12, 24, 36, 60, 84, 120, 180, 240, 300, 360)
@@ -82,5 +84,19 @@ class Tables:
         raise AttributeError(name)
 
 
+class TablesAsOf(Tables):
+    """The tables without the loads that came after ``moment``; the dimensions stay whole."""
+
+    def __init__(self, source: Tables, moment: dt.datetime):
+        super().__init__(source.spark, source.root)
+        self.source, self.moment = source, moment
+
+    def read(self, name: str) -> DataFrame:
+        df = self.source.read(name)
+        if name == "dim_members":
+            return df
+        return df.where(F.col("ingestion_ts") <= F.lit(self.moment).cast("timestamp_ntz"))
+
+
 def tables(spark: SparkSession, root: str | Tables) -> Tables:
     return root if isinstance(root, Tables) else Tables(spark, root)
