@@ -9,7 +9,7 @@ import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from tidemark.llm import transcripts, warc
+from tidemark.llm import jobs, transcripts, warc
 from tidemark.llm.impact_search import top_inner_products
 from tidemark.llm.main_text import main_text, main_text_of
 from tidemark.llm.url_reputation import host_reputation, judge_urls
@@ -74,6 +74,25 @@ def test_hosts_shrink_towards_their_domain(spark):
     assert (verdict["a.bad.test"], verdict["a.good.test"]) == ("block", "allow")
 
 
+def test_hosts_are_judged_by_the_text_of_their_pages(spark, tmp_path):
+    # Made-up texts and hosts; the pages share their ids with documents of the other kind.
+    good, bad = "Rivers carry {} stones to the sea", "Buy {} CHEAP!! pills### now###"
+    tables = {
+        "documents": spark.createDataFrame([(i, (good if i < 40 else bad).format(i)) for i in range(80)],
+                                           "doc_id long, text string"),
+        "labels": spark.createDataFrame([(i, int(i < 40), 0) for i in range(80)],
+                                        "doc_id long, quality int, toxic int"),
+        "pages": spark.createDataFrame(
+            [(i, f"http://a.{'pills' if i < 40 else 'rivers'}.test/",
+              f"<nav>Buy pills###</nav><p class='pills'>{(bad if i < 40 else good).format(i)}</p>") for i in range(80)],
+            "page_id long, url string, html string")}
+    for name, table in tables.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = jobs.url_verdicts(spark, str(tmp_path)).collect()
+    assert len(got) == 80
+    assert {(r.host, r.verdict) for r in got} == {("a.pills.test", "block"), ("a.rivers.test", "allow")}
+
+
 def test_main_text_leaves_the_rest_of_the_page_out():
     page = """<html><head><title>T</title><style>p{}</style></head><body><header><h1>Site</h1></header>
       <nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies</div><script>var a="</p>";</script>

@@ -15,6 +15,7 @@ from tidemark.llm.impact_search import top_inner_products
 from tidemark.llm.licenses import license_labels
 from tidemark.llm.main_text import main_text_of
 from tidemark.llm.near_duplicates import near_duplicates
+from tidemark.llm.page_outcomes import page_outcomes
 from tidemark.llm.piece_sampling import model_bytes, sample_pieces
 from tidemark.llm.url_reputation import judge_urls
 from tidemark.sources.sinks import workspace
@@ -33,13 +34,13 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block for every page, by url rules and host reputation; a labelled page is bad
-    if its text is toxic or of low quality."""
-    outcomes = _table(spark, folder, "labels").select(
-        F.col("doc_id").alias("page_id"),
-        (F.coalesce(F.col("toxic") == 1, F.lit(False)) | F.coalesce(F.col("quality") == 0, F.lit(False)))
-        .alias("bad"))
-    return judge_urls(_table(spark, folder, "pages"), outcomes, URL_RULES)
+    """Allow or block for every page, by url rules and host reputation; a page is bad if its own
+    text bears the marks of the documents that are labelled toxic or of low quality."""
+    bad = F.coalesce(F.col("toxic") == 1, F.lit(False)) | F.coalesce(F.col("quality") == 0, F.lit(False))
+    labels = _table(spark, folder, "labels").select("doc_id", bad.alias("bad"))
+    pages = _table(spark, folder, "pages")
+    outcomes = page_outcomes(pages, _table(spark, folder, "documents"), labels)
+    return judge_urls(pages, outcomes, URL_RULES)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
