@@ -105,6 +105,20 @@ def test_main_text_leaves_the_rest_of_the_page_out():
     assert main_text(article) == "H\n\nt"
 
 
+@pytest.mark.parametrize("around", [
+    'div style="overflow:hidden"', 'div aria-hidden="false"', 'div class="content has-sidebar"',
+    'article class="post no-comments"', "form", 'div class="widget"'])
+def test_main_text_survives_the_attributes_around_it(around):
+    text = "A sentence of the article. " * 9
+    page = f'<body><div class="site-footer">me</div><{around}><p>{text}</p><p hidden>no</p></{around.split()[0]}>'
+    assert main_text(page) == text.strip()
+
+
+def test_comments_longer_than_their_article_stay_out():
+    page = f"<article><p>Short.</p></article><div class=comments><p>{'I disagree. ' * 50}</p></div>"
+    assert main_text(page) == "Short."
+
+
 def test_main_text_of_odd_pages(spark):
     odd = [None, "", "plain  text", "<", "<p", "a < b", "<![if x]>a<p>b", "<div " * 500, "<b>" * 3000 + "x", "</p></div>"]
     got = spark.createDataFrame(list(enumerate(odd)), "i int, html string").select("i", main_text_of("html").alias("t"))

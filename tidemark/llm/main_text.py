@@ -7,7 +7,9 @@ within an ``article`` or ``main`` element stands for all of it.
 
 Elements whose name, role, class or id marks them as something else than the article (menus,
 footers, sidebars, adverts, notices, forms, reader comments, scripts) never count.  A page
-header goes too, while a header inside the article stays.
+header goes too, while a header inside the article stays.  A class marks an element only if its
+whole name does (``cookie-notice``, not ``has-sidebar``).  An element with most of the page's text
+outside links stays whatever its marks, unless an ``article`` or ``main`` stands beside it.
 
 Character references are decoded, white space within a block becomes one space, and blocks
 are joined by an empty line.  Null or empty pages, and pages without text, give an empty
@@ -30,7 +32,7 @@ _TOKEN = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attrs>(?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[/!?a-z][^>]*+(?:>|\Z)"
     r"|(?P<text>[^<]++|<)", re.I | re.S)
-_ATTR = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)|\b(hidden)\b", re.I)
+_ATTR = re.compile(r"([^\s\"'>/=]++)(?:\s*+=\s*+(\"[^\"]*+\"|'[^']*+'|[^\s>]++))?")
 _WORD = re.compile(r"[a-z]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -48,22 +50,39 @@ MARKS = frozenset(
     "menu modal nav navbar navigation newsletter notice notices overlay pager pagination paywall "
     "popup promo promoted promotion related replies search share sharing sidebar signup skip social "
     "sponsor sponsored subscribe subscription toolbar widget".split())
+#: Words that may stand beside these in a name without changing what it marks.
+PLACES = frozenset("area bar block bottom box container left link links list main page posts primary "
+                   "right secondary section site slot top wrap wrapper".split())
+
+
+def _marked(attrs: str) -> bool:
+    """Whether the attributes of an element mark it as something else than the article."""
+    for name, value in _ATTR.findall(attrs):
+        name = name.lower()
+        if name == "hidden":
+            return True
+        if name in ("class", "id", "role"):
+            for whole in value.strip("\"'").lower().split():
+                words = set(_WORD.findall(whole))
+                if words & MARKS and words <= MARKS | PLACES:
+                    return True
+    return False
 
 
 class _Page:
     """The elements of a page in document order, and its blocks of text."""
 
     def __init__(self) -> None:
-        self.parent, self.tag, self.dropped, self.within = [-1], ["#page"], [False], [False]
+        self.parent, self.tag, self.marked, self.within = [-1], ["#page"], [False], [False]
         self.chars, self.linked, self.tags = [0], [0], [1]
-        self.blocks: list[tuple[int, str]] = []
+        self.dropped: list[bool] = []
+        self.blocks: list[tuple[int, list[tuple[int, str]]]] = []
         self.open, self.links, self.words = [0], 0, []
 
     def flush(self) -> None:
-        text = " ".join("".join(self.words).split())
+        if self.words:
+            self.blocks.append((self.open[-1], self.words))
         self.words = []
-        if text:
-            self.blocks.append((self.open[-1], text))
 
     def start(self, tag: str, attrs: str) -> None:
         if tag not in INLINE:
@@ -79,15 +98,14 @@ class _Page:
         if tag in VOID:
             self.tags[self.open[-1]] += 1
             if tag == "br":
-                self.words.append(" ")
+                self.words.append((self.open[-1], " "))
             return
         above = self.open[-1]
-        marked = any(m[3] or MARKS & set(_WORD.findall(m[2].lower())) for m in _ATTR.finditer(attrs))
-        drop = (tag in DROPPED or tag == "header" and not self.within[above]
-                or marked and tag not in ("html", "body"))
+        marked = (tag in DROPPED or tag == "header" and not self.within[above]
+                  or tag not in ("html", "body") and _marked(attrs))
         self.parent.append(above)
         self.tag.append(tag)
-        self.dropped.append(self.dropped[above] or drop)
+        self.marked.append(marked)
         self.within.append(self.within[above] or tag in ("article", "main"))
         self.chars.append(0)
         self.linked.append(0)
@@ -110,12 +128,28 @@ class _Page:
                 return
 
     def text(self, raw: str) -> None:
-        if not self.dropped[self.open[-1]]:
-            text = html.unescape(raw)
-            self.words.append(text)
-            n = len(text) - sum(map(str.isspace, text))
-            self.chars[self.open[-1]] += n
-            self.linked[self.open[-1]] += n if self.links else 0
+        text = html.unescape(raw)
+        self.words.append((self.open[-1], text))
+        n = len(text) - sum(map(str.isspace, text))
+        self.chars[self.open[-1]] += n
+        self.linked[self.open[-1]] += n if self.links else 0
+
+    def drop(self) -> None:
+        """Decide which elements don't count, once the whole page is known."""
+        n = len(self.tag)
+        text = [c - a for c, a in zip(self.chars, self.linked)]
+        holds = [tag in ("article", "main") for tag in self.tag]
+        under = list(self.marked)
+        for k in range(1, n):
+            under[k] = under[k] or under[self.parent[k]]
+        beside = any(h and not u for h, u in zip(holds, under))
+        for k in range(n - 1, 0, -1):
+            text[self.parent[k]] += text[k]
+            holds[self.parent[k]] |= holds[k]
+        self.dropped = [False] * n
+        for k in range(1, n):
+            most = 2 * text[k] > text[0] and (holds[k] or not beside)
+            self.dropped[k] = self.dropped[self.parent[k]] or self.marked[k] and not most
 
 
 def _core(page: _Page) -> tuple[list[int], list[float]]:
@@ -149,6 +183,7 @@ def main_text(markup: str | None) -> str:
         elif m["tag"]:
             (page.end if m["end"] else lambda t: page.start(t, m["attrs"]))(m["tag"].lower())
     page.flush()
+    page.drop()
     path, density = _core(page)
     least = min(density[k] for k in path)
     taken = [False] * len(page.tag)
@@ -156,8 +191,11 @@ def main_text(markup: str | None) -> str:
         taken[k] = True
     for k, above in enumerate(page.parent):
         if not taken[k]:
-            taken[k] = taken[above] and (above not in path[1:] or density[k] >= least)
-    return "\n\n".join(text for k, text in page.blocks if taken[k])
+            taken[k] = taken[above] and not page.dropped[k] and (
+                above not in path[1:] or density[k] >= least)
+    blocks = (" ".join("".join(text for at, text in words if not page.dropped[at]).split())
+              for k, words in page.blocks if taken[k])
+    return "\n\n".join(filter(None, blocks))
 
 
 def main_text_of(markup: str | Column) -> Column:
