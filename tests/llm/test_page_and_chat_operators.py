@@ -119,6 +119,13 @@ def test_comments_longer_than_their_article_stay_out():
     assert main_text(page) == "Short."
 
 
+def test_short_parts_beside_the_densest_element_stay():
+    body = "".join(f"<p>{c * 300}</p>" for c in "abcdefghij")
+    menu = "<div>" + "<a href=x>more news today</a> " * 9 + "</div>"
+    page = f"<body>{menu}<div><h1>Title</h1><p>Short opening.</p><div>{body}</div><div><h2>Last</h2><p>End.</p></div></div>"
+    assert main_text(page).split("\n\n") == ["Title", "Short opening.", *(c * 300 for c in "abcdefghij"), "Last", "End."]
+
+
 def test_main_text_of_odd_pages(spark):
     odd = [None, "", "plain  text", "<", "<p", "a < b", "<![if x]>a<p>b", "<div " * 500, "<b>" * 3000 + "x", "</p></div>"]
     got = spark.createDataFrame(list(enumerate(odd)), "i int, html string").select("i", main_text_of("html").alias("t"))

@@ -3,7 +3,9 @@
 Every element gets its density: characters outside links for each tag in it.  The element
 whose children's densities sum highest is the core of the page; the lowest density on the
 path from it up to the body is the least that other parts need to be taken along.  A core
-within an ``article`` or ``main`` element stands for all of it.
+within an ``article`` or ``main`` element stands for all of it.  Without these, the article's
+container reaches from the core up to where links outweigh the text that would be added; all in
+it is taken, and above it whatever isn't mostly links.
 
 Elements whose name, role, class or id marks them as something else than the article (menus,
 footers, sidebars, adverts, notices, forms, reader comments, scripts) never count.  A page
@@ -152,8 +154,9 @@ class _Page:
             self.dropped[k] = self.dropped[self.parent[k]] or self.marked[k] and not most
 
 
-def _core(page: _Page) -> tuple[list[int], list[float]]:
-    """The path from the core up to the page, and the density of each element."""
+def _core(page: _Page) -> tuple[list[int], list[float], bool]:
+    """The path from the core up to the page, the density of each element, and whether the core
+    is in an ``article`` or ``main`` element."""
     n = len(page.tag)
     for k in range(n - 1, 0, -1):
         if not page.dropped[k]:
@@ -171,7 +174,16 @@ def _core(page: _Page) -> tuple[list[int], list[float]]:
     whole = [k for k in path if page.tag[k] in ("article", "main")]
     if whole:
         path = path[path.index(whole[-1]):]
-    return path, density
+    return path, density, bool(whole)
+
+
+def _container(page: _Page, path: list[int]) -> int:
+    """The place on the path of the highest element to which no step adds more links than text."""
+    for at, (inner, outer) in enumerate(zip(path, path[1:])):
+        linked = page.linked[outer] - page.linked[inner]
+        if 2 * linked > page.chars[outer] - page.chars[inner]:
+            return at
+    return len(path) - 1
 
 
 def main_text(markup: str | None) -> str:
@@ -184,15 +196,16 @@ def main_text(markup: str | None) -> str:
             (page.end if m["end"] else lambda t: page.start(t, m["attrs"]))(m["tag"].lower())
     page.flush()
     page.drop()
-    path, density = _core(page)
+    path, density, whole = _core(page)
     least = min(density[k] for k in path)
+    above_container = set(path[1:] if whole else path[_container(page, path) + 1:])
     taken = [False] * len(page.tag)
     for k in path:
         taken[k] = True
     for k, above in enumerate(page.parent):
         if not taken[k]:
-            taken[k] = taken[above] and not page.dropped[k] and (
-                above not in path[1:] or density[k] >= least)
+            fits = density[k] >= least or not whole and 2 * page.linked[k] <= page.chars[k]
+            taken[k] = taken[above] and not page.dropped[k] and (above not in above_container or fits)
     blocks = (" ".join("".join(text for at, text in words if not page.dropped[at]).split())
               for k, words in page.blocks if taken[k])
     return "\n\n".join(filter(None, blocks))
