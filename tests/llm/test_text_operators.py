@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidemark.llm import language, piece_sampling
 from tidemark.llm.benchmark_leaks import benchmark_leaks
 from tidemark.llm.licenses import license_labels
@@ -106,6 +107,19 @@ def test_languages_of_held_out_texts(spark):
     assert language.classify("text", {}) == ("und", 0.0)
 
 
+def test_clean_documents_pass_the_language_stage(spark):
+    texts = ["The first text", "Another one.", "Thre er. And erhe.", "12 - 7!", None]
+    for langs in ([None] * 5, ["en"] * 5, ["en", "fr", "de", "en", "fr"]):
+        table = spark.createDataFrame([(i, *x) for i, x in enumerate(zip(texts, langs))],
+                                      "doc_id long, text string, lang string")
+        kept = corpus_pipeline.known_language(spark, table, "").collect()
+        assert sorted(r.doc_id for r in kept) == [0, 1, 2]
+    # Two languages learned from the same texts: a long text fits both alike.
+    same = language._compressors(dict.fromkeys(("aa", "bb"), b"some words of a language"))
+    long = " ".join(words(random.Random(3), 900))
+    assert not language.is_clear(long, same) and language.is_clear(long[:300], same)
+
+
 def test_licence_phrases_and_notices(spark):
     notice = ("Permission is hereby granted, free of charge, to any person\nobtaining a copy of this "
               "software and its documentation files")
