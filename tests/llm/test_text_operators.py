@@ -81,6 +81,19 @@ def test_leaks_within_the_edit_budget(spark):
     assert found[1, 9] == 0 < found[2, 9] <= 9
 
 
+def test_excerpts_and_short_items_are_leaks(spark):
+    rng = random.Random(6)
+    item, long = " ".join(words(rng, 66))[:394], " ".join(words(rng, 400))
+    around = " ".join(words(rng, 40))
+    bench = spark.createDataFrame([(1, item), (2, long), (3, "Who wrote it?"), (4, "it")], "item_id long, text string")
+    edited = item[:120] + "zz" + item[121:]
+    got = benchmark_leaks(docs(spark, {
+        1: f"{around} {item[40:340]} {around}", 2: f"{around} {long[1013:1163]}", 3: "So: who  wrote it", 4: "who wrote item",
+        5: edited}), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(1, 1), (2, 2), (3, 3), (3, 4), (5, 1)}
+    assert [(r.item_start, r.edits, r.text_end) for r in got if r.doc_id == 5] == [(0, 2, 395)]
+
+
 def test_part_of_a_long_passage_is_a_leak(spark):
     passage = " ".join(words(random.Random(5), 400))
     bench = spark.createDataFrame([(1, passage)], "item_id long, text string")

@@ -10,11 +10,11 @@ document minus position in the passage) that lie within e of each other.
 2. Bands that reach the bound are aligned with the passage, within the band only; an edit
    distance of at most e is a leak.
 
-Passages longer than ``span`` characters are searched as overlapping spans, so that a long
-quotation of a part is found too.  The benchmark is collected in blocks of at most
+Items longer than ``span`` characters are searched as spans that overlap by half, so that any
+quotation of one and a half spans holds a whole one.  Spans found one after the other are one
+leak.  Items shorter than ``min_chars`` are looked up as exact sequences of words.  The benchmark is collected in blocks of at most
 ``block_chars`` characters, each broadcast for one pass over the documents.  Null and empty
-texts match nothing; passages shorter than ``min_chars`` are too common to prove a leak and
-are left out.  Repeated rows are reported like others; equal results are given once.
+texts match nothing.  Repeated rows are reported like others; equal results are given once.
 """
 
 from __future__ import annotations
@@ -54,6 +54,10 @@ def normal(text: str | None) -> np.ndarray:
     return chars[:-1] if len(chars) and chars[-1] == 32 else chars
 
 
+def _string(chars: np.ndarray) -> str:
+    return chars.astype("<u4").tobytes().decode("utf-32-le", "replace")
+
+
 def qgrams(chars: np.ndarray) -> np.ndarray:
     """A hash of the Q characters from each position on."""
     if len(chars) < Q:
@@ -80,14 +84,21 @@ class Index(NamedTuple):
     passage: np.ndarray
     at: np.ndarray
     present: np.ndarray
+    #: Item ids by the text of short items, and the numbers of words of these by their first word.
+    short: dict[str, list[int]]
+    counts: dict[str, set[int]]
 
 
 def build_index(items: list[tuple[int, str]], edit_rate: float, span: int,
                 min_chars: int) -> Index:
-    passages = []
+    passages, short, counts = [], {}, {}
     for item_id, text in items:
         chars = normal(text)
         if len(chars) < max(min_chars, Q):
+            words = _string(chars).split()
+            if words:
+                short.setdefault(" ".join(words), []).append(item_id)
+                counts.setdefault(words[0], set()).add(len(words))
             continue
         last = max(0, len(chars) - span)
         for start in sorted({*range(0, last, span // 2), last}):
@@ -101,7 +112,8 @@ def build_index(items: list[tuple[int, str]], edit_rate: float, span: int,
     return Index(passages, np.array([p.edits for p in passages], np.int64),
                  np.array([len(p.chars) for p in passages], np.int64), hashes[order],
                  np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order],
-                 np.concatenate([np.arange(len(g)) for g in grams])[order], present)
+                 np.concatenate([np.arange(len(g)) for g in grams])[order], present,
+                 short, counts)
 
 
 def banded_distance(passage: np.ndarray, text: np.ndarray, low: int, high: int
@@ -125,15 +137,61 @@ def banded_distance(passage: np.ndarray, text: np.ndarray, low: int, high: int
     return int(cost[best]), int(start[best] + len(passage))
 
 
+def _short_items(chars: np.ndarray, index: Index) -> list[tuple[int, int, int, int]]:
+    """The short items in a text, each where it stands first."""
+    if not index.short:
+        return []
+    words, ends, out = _string(chars).split(" "), [], {}
+    for w in words:
+        ends.append((ends[-1] + 1 if ends else 0) + len(w))
+    for i, w in enumerate(words):
+        for n in index.counts.get(w, ()):
+            if i + n <= len(words):
+                for item_id in index.short.get(" ".join(words[i:i + n]), ()):
+                    out.setdefault(item_id, (item_id, 0, 0, ends[i + n - 1]))
+    return list(out.values())
+
+
+def _joined(spans: dict[int, tuple[int, int]], chars: np.ndarray, index: Index
+            ) -> list[tuple[int, int, int, int]]:
+    """The leaks that the found spans (passage: edits, end) make up, with the edits of each."""
+    runs: list[list[int]] = []
+    shift = {p: end - index.passages[p].start - len(index.passages[p].chars) for p, (_, end) in spans.items()}
+    for p in sorted(spans):
+        last = runs[-1][-1] if runs else -2
+        if (last == p - 1 and index.passages[p].start > index.passages[last].start
+                and abs(shift[p] - shift[last]) <= index.passages[p].edits + index.passages[last].edits):
+            runs[-1].append(p)
+        else:
+            runs.append([p])
+    out = []
+    for run in runs:
+        first, (edits, end) = index.passages[run[0]], spans[run[-1]]
+        shifts = [shift[p] for p in run]
+        if len(run) > 1 and (any(spans[p][0] for p in run) or min(shifts) < max(shifts)):
+            parts = [index.passages[p].chars[:after.start - index.passages[p].start]
+                     for p, after in zip(run, (index.passages[p] for p in run[1:]))]
+            whole = np.concatenate([*parts, index.passages[run[-1]].chars])
+            edits, end = banded_distance(whole, chars, first.start + min(shifts) - first.edits,
+                                         first.start + max(shifts) + first.edits)
+        out.append((first.item_id, first.start, edits, end))
+    return out
+
+
 def find(text: str | None, index: Index) -> list[tuple[int, int, int, int]]:
     """(item_id, start in the item, edits, end in the compared text) of the leaks in a text."""
     chars = normal(text)
+    return _short_items(chars, index) + _joined(_spans(chars, index), chars, index)
+
+
+def _spans(chars: np.ndarray, index: Index) -> dict[int, tuple[int, int]]:
+    """The edits and the end in the text of each passage that is found."""
     grams = qgrams(chars)
     spots = np.flatnonzero(index.present[grams >> np.uint64(64 - _TABLE_BITS)])
     first = np.searchsorted(index.hashes, grams[spots], "left")
     count = np.searchsorted(index.hashes, grams[spots], "right") - first
     if not count.sum():
-        return []
+        return {}
     hit = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
     passage, diagonal = index.passage[hit], np.repeat(spots, count) - index.at[hit]
     edits, length = index.edits, index.length
@@ -159,8 +217,7 @@ def find(text: str | None, index: Index) -> list[tuple[int, int, int, int]]:
                                         low + 3 * known.edits + 1)
         if distance <= known.edits:
             out[int(p)] = min(out.get(int(p), (distance, end)), (distance, end))
-    return [(index.passages[p].item_id, index.passages[p].start, d, end)
-            for p, (d, end) in out.items()]
+    return out
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:
@@ -176,7 +233,7 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int,
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, edit_rate: float = 0.05,
-                    span: int = 400, min_chars: int = 40, block_chars: int = 4_000_000
+                    span: int = 100, min_chars: int = 40, block_chars: int = 4_000_000
                     ) -> DataFrame:
     """A row (doc_id, item_id, item_start, edits, text_end, text_key) per document and
     passage of the benchmark (item_id, text) that it holds; text_key is the text's hash."""
