@@ -16,7 +16,10 @@ from tidemark.llm.licenses import license_labels
 from tidemark.llm.main_text import main_text_of
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.page_outcomes import page_outcomes
+from tidemark.llm.personal_data import personal_data
 from tidemark.llm.piece_sampling import model_bytes, sample_pieces
+from tidemark.llm.ranked_search import best_documents
+from tidemark.llm.token_alignment import aligned_documents, tokenizer_files
 from tidemark.llm.url_reputation import judge_urls
 from tidemark.sources.sinks import workspace
 
@@ -88,3 +91,18 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Two sampled SentencePiece encodings of every document."""
     return sample_pieces(_table(spark, folder, "documents"), model_bytes())
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and a SentencePiece model line up in every document."""
+    return aligned_documents(_table(spark, folder, "documents"), tokenizer_files())
+
+
+def document_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in every document."""
+    return personal_data(_table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that are lexically closest to every benchmark item."""
+    return best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
