@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tidemark.functions.text import clean_code, int_text, normalize_name
 from tidemark.operators import curves as C
 from tidemark.operators import quality as Q
 from tidemark.operators.reshape import join_on_keys
+from tidemark.operators.similar_names import nearest_names
 from tidemark.plans import forecast as FC
 from tidemark.plans import hedge as H
 from tidemark.plans.context import resolve_context
@@ -376,3 +378,29 @@ def portfolio_name_variants(spark: SparkSession, tables_dir: str | Tables) -> Da
                     F.size("spellings").cast("int").alias("n_spellings")).where(
         F.col("n_spellings") >= 2)
 
+
+
+def portfolio_name_suggestions(spark: SparkSession, tables_dir: str | Tables) -> DataFrame:
+    """Portfolio names without a match because of a typing slip, with the names probably meant.
+
+    The mapping and the sensitivities are checked against the hierarchy, and the hierarchy against
+    the portfolio dimension.  Another number means another portfolio, so only names with the same
+    digits are compared."""
+    t = tables(spark, tables_dir)
+    hierarchy = newest_load(t.portfolio_hierarchy)
+    members = newest_load(t.dim_members, F.col("dimension") == "lowest_level_portfolio").select(
+        F.col("member_name").alias("lowest_level_portfolio_name"))
+    checks = {"portfolio_map": (newest_load(t.portfolio_map), hierarchy),
+              "gam_sensitivities": (latest_per_part_sensitivities(spark, t), hierarchy),
+              "portfolio_hierarchy": (hierarchy, members)}
+
+    def names(side: int) -> DataFrame:
+        parts = [pair[side].select(F.lit(source).alias("source"),
+                                      normalize_name("lowest_level_portfolio_name").alias("name"))
+                 for source, pair in checks.items()]
+        return reduce(DataFrame.union, parts).where("name != ''").distinct().withColumn(
+            "scope", F.struct("source", F.regexp_replace("name", "[^0-9]", "").alias("digits")))
+
+    offered = names(1)
+    unmatched = names(0).join(offered, ["source", "name"], "left_anti")
+    return nearest_names(unmatched, offered).select("scope.source", "name", "suggestion", "distance")

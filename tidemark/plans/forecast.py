@@ -27,6 +27,7 @@ from tidemark.functions.text import (classify_contains, clean_code, default_if_b
 from tidemark.operators import curves as C
 from tidemark.operators import quality as Q
 from tidemark.plans.context import RunContext, resolve_context
+from tidemark.plans.hedge import fx_snapshot
 from tidemark.sources import sinks
 from tidemark.sources.snapshots import (latest_per_part, latest_period, newest_load,
                                         newest_load_per)
@@ -655,6 +656,23 @@ def capital_by_currency(spark: SparkSession, tables_dir: str | Tables,
         F.count(F.lit(1)).alias("rows"))
 
 
+def capital_report(spark: SparkSession, tables_dir: str | Tables,
+                   run_date: str | dt.date | None = None) -> DataFrame:
+    """The capital forecast in base currency by country, product and portfolio, with the subtotals of
+    every choice of these columns and the grand total.  ``by_country`` and the like tell a subtotal
+    from a null name; ``unconverted`` counts the forecasts without an exchange rate, which add 0."""
+    t = tables(spark, tables_dir)
+    fx = fx_snapshot(spark, t, run_date=run_date).withColumnRenamed("code", "_code")
+    capital = daily_capital_forecast(spark, t, run_date=run_date)
+    levels = {"country": "country_name", "product": "product_type_name", "portfolio": "lowest_level_portfolio_name"}
+    return (capital.join(fx, clean_code("currency_code") == F.col("_code"), "left")
+            .cube(*levels.values())
+            .agg(*[(F.grouping(column) == 0).alias(f"by_{name}") for name, column in levels.items()],
+                 F.sum(F.coalesce(F.col("ir_ec_down") * F.col("fx_rate"), F.lit(0.0))).alias("capital"),
+                 F.count_if(F.col("fx_rate").isNull()).alias("unconverted"))
+            .select(*[f"by_{name}" for name in levels], *levels.values(), "capital", "unconverted"))
+
+
 def daily_capital_backfill(spark: SparkSession, tables_dir: str | Tables,
                            run_date: str | dt.date | None = None,
                            output_dir: str | None = None) -> DataFrame:
