@@ -1,14 +1,16 @@
 """Repeated rows, repeated writes and checks that must be able to fail."""
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import curves, quality
 from tidemark.operators.scenarios import pair_with_scenarios
-from tidemark.plans import diagnostics, forecast, hedge
+from tidemark.plans import diagnostics, forecast, hedge, publish
 from tidemark.sources import sinks
+from tidemark.sources.snapshots import incremental_scan
 from tidemark.sources.tables import Tables
 from tidemark.streaming import curves as curve_stream
 
@@ -99,12 +101,84 @@ def test_an_absent_feed_is_rejected(spark, data_dir):
     only = Replaced(spark, f"{data_dir}/sf0.001", dv01_exposures=lambda d: d.where("feed = 'liabilities'"))
     with pytest.raises(ValueError, match="fixed_income"):
         hedge.partial_dv01(spark, only)
-    with pytest.raises(ValueError, match="derivatives"):
-        diagnostics.input_contract_check(spark, only)
-    assert diagnostics.input_contract_check(spark, only, stop=False).count() == 2
+    found = {tuple(r) for r in diagnostics.input_contract_check(spark, only).collect()}
+    assert found == {("dv01_exposures:fixed_income", "empty_slice", ""), ("dv01_exposures:derivatives", "empty_slice", "")}
     assert diagnostics.input_contract_check(spark, f"{data_dir}/sf0.001").count() == 0
 
 
+@pytest.mark.parametrize("table,column", [("fx_rates", "ingestion_ts"), ("ear_shocks", "effective_date"),
+                                          ("ir_gamma", "currency_code"), ("dim_members", "calendar_date"),
+                                          ("stress_sizes", "shocks_bps"), ("gam_sensitivities", "source_file")])
+def test_every_missing_column_is_a_finding(spark, data_dir, table, column):
+    lacking = Replaced(spark, f"{data_dir}/sf0.001", **{table: lambda d: d.drop(column)})
+    found = {tuple(r) for r in diagnostics.input_contract_check(spark, lacking).collect()}
+    parts = [":part 1", ":part 2"] if table == "gam_sensitivities" else [""]
+    assert found == {(table + part, "missing_column", column) for part in parts}
+
+
+def test_curves_of_both_dates_are_checked(spark, data_dir):
+    t = f"{data_dir}/sf0.001"
+    no_base = Replaced(spark, t, par_curves=lambda d: d.where(F.col("reporting_date") > F.lit(Q)))
+    assert [tuple(r) for r in diagnostics.input_contract_check(spark, no_base).collect()] == [
+        ("par_curves", "empty_slice", "")]
+    no_calendar = Replaced(spark, t, dim_members=lambda d: d.where("dimension != 'date'"))
+    assert [tuple(r) for r in diagnostics.input_contract_check(spark, no_calendar).collect()] == [
+        ("dim_members", "empty_slice", "")]
+
+
+def test_load_times_hold_in_every_time_zone(spark, data_dir, monkeypatch):
+    t, load = f"{data_dir}/sf0.001", dt.datetime(2026, 5, 11, 18)
+    monkeypatch.setenv("TZ", "America/Toronto")
+    time.tzset()
+    try:
+        stamps = publish.publish_ec_fact(spark, t).select(F.col("load_ts").cast("string")).distinct().collect()
+        assert [r[0] for r in stamps] == [str(load)]
+        ws = sinks.workspace(spark, "test-zones")
+        source = publish.forecast_output(spark, t, f"{ws}/forecast", load_ts=load)
+        assert publish.publish_ec_fact(spark, t, f"{ws}/fact", source).count() > 0
+        assert publish.publish_ec_fact(spark, t, f"{ws}/fact", source).count() == 0
+        times = spark.createDataFrame([(str(load),), ("2026-05-11 18:00:00.000001",)], "t string").select(
+            F.col("t").cast("timestamp_ntz").alias("ingestion_ts"))
+        assert incremental_scan(times, load).count() == 1
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_null_parallel_amounts_keep_their_group(spark):
+    made = [(g, label, amount) for g, two_hundred in (("a", None), ("b", 8.0))
+            for label, amount in [("RF +50bps", 2.0), ("RF +100bps", 4.0), ("RF +200bps", two_hundred)]]
+    rows = spark.createDataFrame([*made, ("c", "RF +50bps", 1.0)], "g string, scenario_name string, amount double")
+    grid = {r.g: r for r in curves.sensitivity_grid(rows, ["g"]).collect()}
+    assert set(grid) == {"a", "b"} and grid["a"].v_p200 == 0.0 and grid["a"].v_p50 == 2.0
+
+
+def test_a_fractional_constant_rate_is_cut(spark):
+    weights = spark.createDataFrame([("P", "CAD", 5.0, "AA", 0.5)], "lowest_level_portfolio_name string, "
+                                    "currency_code string, tenor double, rating string, weight double")
+    moves = spark.createDataFrame([("CAD", "GOVT", 5.0, 1.0)], "currency_code string, curve_name string, tenor double, rate_change double")
+    assert rows(curves.blend_spreads(moves, weights, other_rate=0.9)) == rows(curves.blend_spreads(moves, weights))
+
+
+def test_a_restated_date_without_common_points_loses_its_moves(spark):
+    ws = sinks.workspace(spark, "test-restated")
+    first = [(day, TS, "CAD", "AA", 1.0, v) for day, v in ((Q, 1.0), (D, 2.0), (dt.date(2026, 4, 2), 3.0))]
+    later = [(D, dt.datetime(2026, 4, 9), "CAD", "AA", 7.0, 5.0)]
+    for batch in (first, later, later):
+        curve_stream.apply_curve_batch(spark, spark.createDataFrame(batch, CURVE), Q, f"{ws}/current", f"{ws}/moves")
+    left = spark.read.parquet(f"{ws}/moves").collect()
+    assert [(str(r.reporting_date), r.rate_change) for r in left] == [("2026-04-02", 200.0)]
+
+
+@pytest.mark.parametrize("block", [3, 10**6])
+def test_pairs_over_blocks_of_positions(spark, block):
+    scenarios = spark.createDataFrame([(c, s) for c in ("USD", "CAD") for s in range(30)], "currency string, scenario long")
+    profile = spark.createDataFrame([(i, "CAD" if i % 9 == 0 else "USD") for i in range(50)] + [(99, "EUR")], "p int, ccy string")
+    got = pair_with_scenarios(profile, "ccy", scenarios, bucket=10, block=block)
+    assert got.count() == got.distinct().count() == 50 * 30
+    assert got.where("ccy != currency").isEmpty() and set(got.columns) == {"p", "ccy", "currency", "scenario"}
+
+
 def test_lookups_that_change_the_row_count_are_rejected(spark):
     with pytest.raises(ValueError, match="changed 3 rows to 4"):
         quality.require_same_count(spark.range(3), spark.range(4), "positions")

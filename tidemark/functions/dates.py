@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 _ISO_DATE = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 
 
@@ -17,6 +20,11 @@ def parse_iso_date(text: str | dt.date | None) -> dt.date | None:
     return dt.date.fromisoformat(text)
 
 
+def moment(ts: dt.datetime) -> Column:
+    """A load time as a column, the same on machines of all time zones."""
+    return F.lit(ts.isoformat(" ")).cast("timestamp_ntz")
+
+
 def date_key(d: dt.date) -> int:
     """``yyyymmdd`` integer key of a date."""
     return d.year * 10000 + d.month * 100 + d.day

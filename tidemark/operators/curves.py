@@ -80,9 +80,9 @@ def sensitivity_grid(model_inputs: DataFrame, group: Sequence[str],
     wg = Window.partitionBy(*g)
     per = per.withColumns({f"_t{s}": F.sum(f"_v{s}").over(wg) for s in (-100, -50, 50, 100)})
     par = (mi.where(parallel & F.col("max_tenor").isNull())
+           .where(F.col("shock").isin(-200, 200))
            .groupBy(*g).agg(*[F.max(F.when(F.col("shock") == s, F.col("amount"))).alias(f"_p{s}")
-                              for s in (-200, 200)])
-           .where(F.col("_p-200").isNotNull() | F.col("_p200").isNotNull()))
+                              for s in (-200, 200)]))
     k = 2.0 if extrapolate == "as_written" else 3.0
 
     def ext(sign: int) -> Column:
@@ -122,8 +122,8 @@ def blend_spreads(moves: DataFrame, weights: DataFrame, by: Sequence[str] = (),
     """Risk-free move plus the weighted sum of spread moves per (portfolio, currency,
     tenor) and any extra ``by`` keys shared by both sides (e.g. the forecast date).
     ``weights``: (portfolio, currency, tenor, rating, weight) for the tenors a portfolio
-    has weights at; missing moves and weights count as 0.  ``other_rate`` (bp) is added to
-    every move."""
+    has weights at; missing moves and weights count as 0.  ``other_rate`` is added to
+    every move, in whole basis points: a fraction is cut off."""
     by = list(by)
     m = moves.select(*[F.col(b).alias(f"_m_{b}") for b in by],
                      F.col("currency_code").alias("_mc"), F.col("curve_name").alias("_mr"),
@@ -141,7 +141,7 @@ def blend_spreads(moves: DataFrame, weights: DataFrame, by: Sequence[str] = (),
     agg = j.groupBy(*keys).agg(
         F.coalesce(rf, F.lit(0.0)).alias("rf_rate_change"),
         F.coalesce(spread, F.lit(0.0)).alias("blended_corporate_spread_change"))
-    other = F.lit(float(other_rate))
+    other = F.lit(float(int(other_rate)))
     base = other + F.col("rf_rate_change") + F.col("blended_corporate_spread_change")
     return agg.select(*keys, other.alias("other_rate_change"), "rf_rate_change",
                       "blended_corporate_spread_change",

@@ -35,15 +35,6 @@ def missing_columns(df: DataFrame, expected: Sequence[str]) -> list[str]:
     return [c for c in expected if c.lower() not in have]
 
 
-def contract_findings(name: str, df: DataFrame, expected: Sequence[str],
-                      tenor_check: bool = False) -> list[tuple[str, str, str]]:
-    """Schema-level findings for one slice (no Spark job)."""
-    out = [(name, "missing_column", c) for c in missing_columns(df, expected)]
-    if tenor_check and not tenor_columns(df, r"^(?:dv01_)?(\d+)m$"):
-        out.append((name, "no_tenor_columns", ""))
-    return out
-
-
 def require_same_count(before: DataFrame, after: DataFrame, what: str) -> None:
     """Raise if lookups changed the number of rows."""
     n, m = before.count(), after.count()

@@ -9,7 +9,8 @@ inside the row with higher-order functions, so the pairing emits exactly one row
 
 Profiles and scenarios meet on (currency, scenario bucket).  A bucket holds a fixed number of
 scenarios, and each profile row is copied to the buckets of its currency, so a currency that
-holds a third of all scenarios is spread over many tasks at every size.
+holds a third of all scenarios is spread over many tasks at every size.  Where there are many
+profiles, such as one per position, these are dealt over blocks as well.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 # Scenario numbers per bucket.
 SCENARIO_BUCKET = 500
+# Profiles of one key that a task pairs with a bucket, about.
+PROFILE_BLOCK = 20_000
 
 
 def shock_rows(shocks: DataFrame) -> DataFrame:
@@ -32,8 +35,27 @@ def shock_rows(shocks: DataFrame) -> DataFrame:
 
 
 def pair_with_scenarios(profile: DataFrame, key: str, scenarios: DataFrame,
-                        scenario_key: str = "currency", bucket: int = SCENARIO_BUCKET) -> DataFrame:
-    """Inner-join every profile row to every scenario row with the same key."""
+                        scenario_key: str = "currency", bucket: int = SCENARIO_BUCKET,
+                        block: int | None = None) -> DataFrame:
+    """Inner-join every profile row to every scenario row with the same key.  With ``block``, the
+    profiles of a key are dealt over blocks of about so many rows, and a bucket meets each."""
+    if block:
+        blocks = F.broadcast(profile.groupBy(F.col(key).alias("_of")).agg(  # as few as the keys
+            F.ceil(F.count("*") / block).alias("_blocks")))
+        # Sums may differ in their last digits when a lost task is repeated, so they don't decide.
+        fixed = [c for c, t in profile.dtypes if t in ("string", "int", "bigint")]
+
+        def block_key(of: str, part: Column) -> Column:
+            return F.struct(F.col(of).alias("of"), part.alias("part"))
+
+        profile = profile.join(blocks, profile[key] == F.col("_of")).withColumn(
+            "_profile_key", block_key(key, F.pmod(F.xxhash64(*fixed), F.col("_blocks")))).drop("_of", "_blocks")
+        scenarios = (scenarios.join(blocks, scenarios[scenario_key] == F.col("_of"))
+                     .withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1)))
+                     .withColumn("_scenario_key", block_key(scenario_key, F.col("_part")))
+                     .drop("_of", "_blocks", "_part"))
+        return pair_with_scenarios(profile, "_profile_key", scenarios, "_scenario_key", bucket).drop(
+            "_profile_key", "_scenario_key")
     dealt = scenarios.withColumn("_bucket", F.floor(F.col("scenario") / bucket))
     buckets = dealt.select(F.col(scenario_key).alias("_of"), F.col("_bucket").alias("_to")).distinct()
     copied = profile.join(buckets, profile[key] == buckets["_of"], "inner").drop("_of")

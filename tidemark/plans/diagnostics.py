@@ -13,7 +13,7 @@ from tidemark.functions.scenarios import MODEL_SCENARIOS, max_tenor, scenario_ki
 from tidemark.functions.text import clean_code, int_text, normalize_name
 from tidemark.operators import curves as C
 from tidemark.operators import quality as Q
-from tidemark.operators.reshape import join_on_keys
+from tidemark.operators.reshape import join_on_keys, tenor_columns
 from tidemark.operators.similar_names import nearest_names
 from tidemark.plans import forecast as FC
 from tidemark.plans import hedge as H
@@ -202,40 +202,60 @@ def lookup_key_repeats(spark: SparkSession, tables_dir: str | Tables,
     return out
 
 
+class _Padded(Tables):
+    """The tables with a null column for every expected one that they lack."""
+
+    def __init__(self, source: Tables):
+        super().__init__(source.spark, source.root)
+        self.source = source
+
+    def read(self, name: str) -> DataFrame:
+        df = self.source.read(name)
+        dates = {BUSINESS_DATE.get(name), "date", "calendar_date", "previous_quarter_end_date"}
+        types = {"ingestion_ts": "timestamp_ntz", "reporting_date_key": "int", "member_key": "bigint",
+                 "forecast_seq": "int", "tenor": "double", "scenario": "bigint"} | dict.fromkeys(dates, "date")
+        return df.withColumns({c: F.lit(None).cast(types.get(c, "string"))
+                               for c in Q.missing_columns(df, EXPECTED_COLUMNS[name])})
+
+
 def input_contract_check(spark: SparkSession, tables_dir: str | Tables,
-                         run_date: str | dt.date | None = None, stop: bool = True) -> DataFrame:
-    """Findings for every input slice the hedge and forecast jobs read: missing columns,
-    empty slices, feeds without tenor columns.  One job probes all slices.  Any finding stops
-    the job with an error that lists them all, unless ``stop`` is off."""
+                         run_date: str | dt.date | None = None) -> DataFrame:
+    """Everything that makes an input of the hedge or forecast job unusable: missing columns, empty
+    slices, exposure feeds without tenor columns.  Each feed and file part is a slice of its own.
+
+    The findings are returned and never stop the check; the jobs themselves stop on theirs.  A slice
+    isn't called empty if the column that selects it is missing.  If the calendar can't be read, the
+    other slices have no dates, and only their columns are judged."""
     t = tables(spark, tables_dir)
-    hi = H.read_hedge_inputs(spark, t, run_date)
-    fi = FC.read_forecast_inputs(spark, t, run_date)
-    slices = {f"dv01_exposures:{f}": (hi.exposures.where(F.col("feed") == f), "dv01_exposures")
-              for f in H.FEEDS}
-    slices.update({
-        "portfolio_map": (hi.portfolio_map, "portfolio_map"),
-        "portfolio_hierarchy": (hi.hierarchy, "portfolio_hierarchy"),
-        "fx_rates": (hi.fx, "fx_rates"), "ear_shocks": (hi.shocks, "ear_shocks"),
-        "avg_shocks": (hi.avg_shocks, "avg_shocks"), "ir_gamma": (hi.gamma, "ir_gamma"),
-        "par_curves": (fi.curves_today.unionByName(fi.curves_base), "par_curves"),
-        "ref_weights": (fi.weights, "ref_weights"),
-        "gam_sensitivities:part 1": (fi.parts["part 1"].drop("part"), "gam_sensitivities"),
-        "gam_sensitivities:part 2": (fi.parts["part 2"].drop("part"), "gam_sensitivities"),
-        "stress_sizes": (fi.stress, "stress_sizes"),
-        "dim_members": (newest_load(t.dim_members, F.col("dimension") == "date"), "dim_members"),
-    })
-    findings = []
-    for name, (df, table) in slices.items():
-        findings += Q.contract_findings(name, df, EXPECTED_COLUMNS[table],
-                                        tenor_check=table == "dv01_exposures")
-    probe = None
-    for name, (df, _) in slices.items():
-        p = df.limit(1).select(F.lit(name).alias("n"))
-        probe = p if probe is None else probe.unionByName(p)
-    present = {r["n"] for r in probe.collect()}
-    findings += [(n, "empty_slice", "") for n in slices if n not in present]
-    if findings and stop:
-        raise ValueError(f"unusable inputs: {findings}")
+    missing = {name: Q.missing_columns(t.read(name), columns) for name, columns in EXPECTED_COLUMNS.items()}
+    padded = _Padded(t)
+    calendar = newest_load(padded.dim_members, F.col("dimension") == "date")
+    parts = {name: [name] for name in EXPECTED_COLUMNS}
+    parts["dv01_exposures"] = [f"dv01_exposures:{feed}" for feed in H.FEEDS]
+    parts["gam_sensitivities"] = ["gam_sensitivities:part 1", "gam_sensitivities:part 2"]
+    findings = [(part, "missing_column", c) for name in parts for part in parts[name] for c in missing[name]]
+    if not tenor_columns(t.dv01_exposures):
+        findings += [(part, "no_tenor_columns", "") for part in parts["dv01_exposures"]]
+
+    slices = {"dim_members": calendar}
+    if not calendar.isEmpty():
+        hedged = H.read_hedge_inputs(spark, padded, run_date)
+        forecast = FC.read_forecast_inputs(spark, padded, run_date)
+        slices |= {f"dv01_exposures:{feed}": hedged.exposures.where(F.col("feed") == feed) for feed in H.FEEDS}
+        slices |= {f"gam_sensitivities:{part}": df for part, df in forecast.parts.items()}
+        slices |= {"portfolio_map": hedged.portfolio_map, "portfolio_hierarchy": hedged.hierarchy,
+                   "fx_rates": hedged.fx, "ear_shocks": hedged.shocks, "avg_shocks": hedged.avg_shocks,
+                   "ir_gamma": hedged.gamma, "ref_weights": forecast.weights, "stress_sizes": forecast.stress}
+        curves = {"today": forecast.curves_today, "base": forecast.curves_base}
+    else:
+        curves = {}
+    selecting = {"ingestion_ts", "feed", "source_file", "dimension", *BUSINESS_DATE.values()}
+    selecting_fx = {"ingestion_ts", "date"}
+    unjudged = {name for name, lacking in missing.items()
+                if set(lacking) & (selecting_fx if name == "fx_rates" else selecting)}
+    empty = Q.empty_slices({**slices, **{f"par_curves:{k}": df for k, df in curves.items()}})
+    findings += sorted({("par_curves" if n.startswith("par_curves") else n, "empty_slice", "")
+                        for n in empty if n.split(":")[0] not in unjudged})
     return spark.createDataFrame(findings, "input_name string, finding string, detail string")
 
 

@@ -20,7 +20,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import parse_iso_date
+from tidemark.functions.dates import moment, parse_iso_date
 from tidemark.functions.scenarios import MODEL_SCENARIOS
 from tidemark.functions.text import (classify_contains, clean_code, default_if_blank,
                                      normalize_name, recode)
@@ -414,10 +414,10 @@ class ForecastRun:
                                             "run_key string, stage string, load_ts timestamp_ntz")
                  .write.mode("append").parquet(self._manifest()))
             saved = self.spark.read.parquet(path)
-            out = (saved.where(F.col("ingestion_ts") == F.lit(ts).cast("timestamp_ntz"))
+            out = (saved.where(F.col("ingestion_ts") == moment(ts))
                    .drop("ingestion_ts", "reporting_date", "run_date", sinks.LOAD_PARTITION)
                    if name != "daily_capital" else
-                   saved.where(F.col("ingestion_ts") == F.lit(ts).cast("timestamp_ntz"))
+                   saved.where(F.col("ingestion_ts") == moment(ts))
                    .drop("ingestion_ts", sinks.LOAD_PARTITION))
         if self.stop_after == name:
             raise StopRequested(name)
@@ -689,7 +689,7 @@ def daily_capital_backfill(spark: SparkSession, tables_dir: str | Tables,
     dates = [r[0] for r in moves.select("forecast_date").distinct().collect()]
     out = dated_capital(inp, run.sensitivity_grid(), moves, dates)
     path = output_dir or sinks.workspace(spark, "daily-capital-backfill")
-    sinks.replace_partitions(out, path, "forecast_date")
+    sinks.replace_partitions(out, path, "forecast_date", covers=dates)
     saved = spark.read.schema(out.schema).parquet(path).select(*out.columns)
     return saved.where(F.col("forecast_date").isin(dates))
 
@@ -735,7 +735,7 @@ def capital_assumption_impact(spark: SparkSession, tables_dir: str | Tables,
         return daily_capital_of(run.inputs, forecast_sensitivities_of(
             interpolated_impacts_of(grid, blended)))
 
-    return capital_change(capital(), capital(other_rate=int(other_rate), overrides=segment_overrides),
+    return capital_change(capital(), capital(other_rate=other_rate, overrides=segment_overrides),
                           "ir_ec_down", "what_if_ir_ec_down")
 
 

@@ -29,13 +29,13 @@ from tidemark.operators import quality as Q
 from tidemark.operators.percentiles import (kth_per_measure, kth_smallest, nearest_rank,
                                             rank_from_top)
 from tidemark.operators.reshape import join_on_keys, tenor_columns, unpivot_tenors
-from tidemark.operators.scenarios import (convexity_term, dot_shock, leg_totals,
+from tidemark.operators.scenarios import (PROFILE_BLOCK, convexity_term, dot_shock, leg_totals,
                                           matched_entries, pair_with_scenarios, shock_rows,
                                           tenor_profile)
 from tidemark.plans.context import RunContext, resolve_context
 from tidemark.sources import sinks
 from tidemark.sources.snapshots import newest_load, newest_load_per
-from tidemark.sources.tables import Tables, tables
+from tidemark.sources.tables import EXPECTED_COLUMNS, Tables, tables
 
 log = logging.getLogger(__name__)
 
@@ -171,14 +171,18 @@ def compute_partial_dv01(spark: SparkSession, inp: HedgeInputs) -> DataFrame:
 
 
 def validate_hedge_inputs(inp: HedgeInputs) -> None:
-    """Stop before any work if a slice is empty or structurally unusable."""
+    """Stop before any work if a slice is empty or lacks columns."""
     if not tenor_columns(inp.exposures):
         raise ValueError("exposure feed has no dv01_<n>m tenor columns")
-    if "currency_code" not in inp.gamma.columns:
-        raise ValueError("gamma input has no currency column")
-    feeds = {f"dv01_exposures:{f}": inp.exposures.where(F.col("feed") == f) for f in FEEDS}
-    Q.require_nonempty({**feeds, "portfolio_map": inp.portfolio_map,
-                        "portfolio_hierarchy": inp.hierarchy, "fx_rates": inp.fx})
+    slices = {"dv01_exposures": inp.exposures, "portfolio_map": inp.portfolio_map,
+              "portfolio_hierarchy": inp.hierarchy, "fx_rates": inp.fx, "ear_shocks": inp.shocks,
+              "avg_shocks": inp.avg_shocks, "ir_gamma": inp.gamma}
+    lacking = {name: missing for name, df in slices.items()
+               if (missing := Q.missing_columns(df, EXPECTED_COLUMNS[name]))}
+    if lacking:
+        raise ValueError(f"hedge inputs lack columns: {lacking}")
+    exposures = slices.pop("dv01_exposures")
+    Q.require_nonempty({f"dv01_exposures:{f}": exposures.where(F.col("feed") == f) for f in FEEDS} | slices)
 
 
 def partial_dv01(spark: SparkSession, tables_dir: str | Tables,
@@ -272,11 +276,11 @@ def _resolve(profile: DataFrame, li: LossInputs) -> DataFrame:
     return L.resolve_currency(profile, "security_currency", avg_ccys, "avg_ccy")
 
 
-def _pair(profile: DataFrame, scen: DataFrame) -> DataFrame:
+def _pair(profile: DataFrame, scen: DataFrame, block: int | None = None) -> DataFrame:
     prof = profile.withColumn("_pk", F.concat_ws("|", "shock_ccy", "avg_ccy"))
     scen = scen.withColumn("_sk", F.concat_ws("|", "shock_ccy", "avg_ccy")).drop(
         "shock_ccy", "avg_ccy")
-    return pair_with_scenarios(prof, "_pk", scen, "_sk")
+    return pair_with_scenarios(prof, "_pk", scen, "_sk", block=block)
 
 
 def loss_pairs(li: LossInputs) -> DataFrame:
@@ -285,7 +289,7 @@ def loss_pairs(li: LossInputs) -> DataFrame:
     groups = tenor_profile(li.partial, list(LOSS_KEYS), amount="partial_dv01")
     profile = _resolve(_with_gamma(groups, li), li)
     scen = _scenario_rows(li, profile)
-    paired = _pair(profile, scen)
+    paired = _pair(profile, scen, PROFILE_BLOCK)
     matched = matched_entries(F.col("entries"), F.col("shock_map"))
     return (paired.select(*LOSS_KEYS, "scenario", "gamma", "avg_shock",
                           F.size(matched).alias("tenors_used"),
@@ -388,10 +392,10 @@ def report_hedge_diagnostics(spark: SparkSession, inp: HedgeInputs, li: LossInpu
     without gamma, missing shock tenors and incomplete loss curves, after checking that the
     lookups kept the number of positions."""
     folder = findings_dir or sinks.workspace(spark, "hedge-findings")
-    for r in Q.shock_fallbacks(li.partial, li.shocks, li.avg).collect():
+    sinks.save_findings(Q.shock_fallbacks(li.partial, li.shocks, li.avg), folder, "shock_fallbacks")
+    for r in spark.read.parquet(f"{folder}/shock_fallbacks").collect():  # as many as currencies
         log.warning("currency %s borrows %s %s%s", r["security_currency"], r["resolved_currency"],
                     r["input"], " (fallback also missing)" if r["fallback_missing"] else "")
-    sinks.save_findings(Q.shock_fallbacks(li.partial, li.shocks, li.avg), folder, "shock_fallbacks")
     sinks.save_findings(Q.unmapped_keys(li.partial), folder, "unmapped_keys")
     if full:
         Q.require_same_count(clean_dv01_rows(inp.exposures).select(*POSITION_KEYS).distinct(),

@@ -2,7 +2,7 @@
 
 * ``write_load`` saves a stage result as one load of a table, stamped with audit columns,
   in a partition of its own: a rerun with the same load time replaces it.
-* ``replace_partitions`` rewrites the partitions that a result has rows for.
+* ``replace_partitions`` rewrites the partitions that a result has rows for, or is known to cover.
 * ``save_findings`` keeps the full result of a check.
 * ``replace_partition`` replaces exactly one load of a load-partitioned table with
   ``INSERT OVERWRITE ... PARTITION``, leaving every other load untouched.
@@ -17,12 +17,14 @@ import datetime as dt
 import logging
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import moment
+
 LOAD_PARTITION = "load_id"
 
 log = logging.getLogger(__name__)
@@ -62,7 +64,7 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 def audit_columns(ingestion_ts: dt.datetime, extra: Mapping[str, object] | None = None
                   ) -> dict[str, Column]:
-    cols: dict[str, Column] = {"ingestion_ts": F.lit(ingestion_ts).cast("timestamp_ntz")}
+    cols: dict[str, Column] = {"ingestion_ts": moment(ingestion_ts)}
     for k, v in (extra or {}).items():
         cols[k] = v if isinstance(v, Column) else F.lit(v)
     return cols
@@ -77,10 +79,23 @@ def write_load(df: DataFrame, path: str, ingestion_ts: dt.datetime,
     df.withColumns(audit_columns(ingestion_ts, extra)).write.mode("overwrite").parquet(folder)
 
 
-def replace_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
-    """Write ``df``, replacing exactly the partitions that it has rows for."""
+def replace_partitions(df: DataFrame, path: str, *partition_by: str, covers: Iterable[object] = ()
+                       ) -> None:
+    """Write ``df``, replacing exactly the partitions that it has rows for.
+
+    ``covers`` names the values of the first partition column that ``df`` is the whole truth
+    about, such as the dates of a rerun: those that it has no rows for lose their old ones."""
+    spark, column, covers = df.sparkSession, partition_by[0], set(covers)
+    old = read_or_none(spark, path) if covers else None
+    stale = set()
+    if old is not None:
+        df = df.checkpoint()
+        stale = {r[0] for r in old.select(column).distinct().collect()} & covers
+        stale -= {r[0] for r in df.select(column).distinct().collect()}
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
+    for value in stale:
+        replace_partition(spark, df.drop(column).limit(0), path, str(value), column)
 
 
 def save_findings(findings: DataFrame, folder: str, name: str) -> int:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.dates import parse_iso_date
+from tidemark.functions.dates import moment, parse_iso_date
 
 LOAD_TS = "ingestion_ts"
 
@@ -70,5 +70,5 @@ def incremental_scan(df: DataFrame, mark, ts: str = LOAD_TS) -> DataFrame:
     timestamp column/subquery, or None for "no mark": every row)."""
     if mark is None:
         return df
-    m = mark if isinstance(mark, Column) else F.lit(mark).cast(df.schema[ts].dataType)
+    m = mark if isinstance(mark, Column) else moment(mark).cast(df.schema[ts].dataType)
     return df.where(m.isNull() | (F.col(ts) > m))

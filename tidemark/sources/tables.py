@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.dates import moment
+
 # Tenor columns of the exposure feed: ``dv01_<months>m``.
 DV01_MONTHS = (1, 3, 6, 12, 24, 36, 60, 84, 120, 180, 240, 300, 360)
 DV01_COLUMNS = tuple(f"dv01_{m}m" for m in DV01_MONTHS)
@@ -95,7 +97,7 @@ class TablesAsOf(Tables):
         df = self.source.read(name)
         if name == "dim_members":
             return df
-        return df.where(F.col("ingestion_ts") <= F.lit(self.moment).cast("timestamp_ntz"))
+        return df.where(F.col("ingestion_ts") <= moment(self.moment))
 
 
 def tables(spark: SparkSession, root: str | Tables) -> Tables:

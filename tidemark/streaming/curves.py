@@ -5,7 +5,8 @@ date and rewritten only for the dates the batch touches (dynamic partition overw
 
 * ``current``: the newest load of each reporting date seen so far;
 * ``moves``: moves against the quarter end for every touched date after it, or for
-  every date when the batch restates the quarter end itself.
+  every date when the batch restates the quarter end itself; a restated date that shares no
+  point with the quarter end loses its old moves.
 
 Rewriting a date from the current snapshot is idempotent, so replaying a batch after a
 failure gives the same tables.
@@ -45,15 +46,15 @@ def apply_curve_batch(spark: SparkSession, batch: DataFrame, quarter_end: dt.dat
     cur = spark.read.parquet(current_dir)
     base = cur.where(F.col("reporting_date") == F.lit(quarter_end))
     if quarter_end in touched:
-        dates = cur.where(F.col("reporting_date") > F.lit(quarter_end))
-    else:
-        dates = cur.where(F.col("reporting_date").isin([d for d in touched if d > quarter_end]))
+        touched = [r[0] for r in cur.select("reporting_date").distinct().collect()]
+    later = [d for d in touched if d > quarter_end]
+    dates = cur.where(F.col("reporting_date").isin(later))
     b = base.select("currency_code", "curve_name", "tenor", F.col("parcurvevalue").alias("_b"))
     moves = dates.join(b, ["currency_code", "curve_name", "tenor"], "inner").select(
         "reporting_date", "currency_code", "curve_name", "tenor",
         F.round((F.col("parcurvevalue") - F.col("_b")) * F.lit(100.0), 4).alias("rate_change"))
-    if not moves.isEmpty() or quarter_end in touched:
-        sinks.replace_partitions(moves.checkpoint(), moves_dir, "reporting_date")
+    if later:
+        sinks.replace_partitions(moves, moves_dir, "reporting_date", covers=later)
 
 
 def curve_moves_stream(spark: SparkSession, tables_dir: str | Tables,
