@@ -15,6 +15,7 @@ from tests.test_repeats_and_checks import Replaced
 from tidemark.operators.as_of import join_as_of
 from tidemark.operators.similar_names import nearest_names
 from tidemark.plans import diagnostics, forecast, hedge, loss_tail, rates
+from tidemark.sources import sinks
 from tidemark.sources.tables import Tables
 
 DAY = dt.date(2026, 4, 1)
@@ -300,6 +301,27 @@ def test_representative_scenarios_keep_the_tails(spark, currencies, n):
                     <= ordered[min(n, math.ceil((p + slack) * n - 1e-9)) - 1])
 
 
+def test_pooled_percentiles(spark, small):
+    store = sinks.workspace(spark, "test-pooled")
+    got = loss_tail.pooled_loss_percentiles(spark, small, store).collect()
+    quarters = [r[0] for r in Tables(spark, small).ear_shocks.select("effective_date").distinct().collect()]
+    every = defaultdict(list)
+    for q in quarters:
+        priced = hedge.loss_inputs(spark, hedge.read_hedge_inputs(spark, small, quarter_end=q))
+        for r in hedge.summed_losses(priced).collect():
+            every[r.security_currency].append(r.total)
+    assert len(got) == 3 * len(every) and len(quarters) > 1
+    for r in got:
+        values = sorted(every[r.security_currency])
+        at_ = r.level * len(values)
+        assert r.losses == len(values)
+        assert values[max(0, int(at_) - 2)] - 1e-6 <= r.loss <= values[min(len(values) - 1, int(at_) + 1)] + 1e-6
+    assert loss_tail.save_loss_distributions(spark, small, store) == 0
+    newer = Replaced(spark, small, fx_rates=lambda d: d.withColumn("ingestion_ts", F.when(
+        F.col("date") == F.lit(max(quarters)), F.col("ingestion_ts") + F.expr("interval 1 day")).otherwise(F.col("ingestion_ts"))))
+    assert loss_tail.save_loss_distributions(spark, newer, store) == 1
+
+
 # ---------------------------------------------------------------- capital
 
 def test_capital_report(spark, small):

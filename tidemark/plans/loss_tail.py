@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ from tidemark.operators.curves import snapshot_diff
 from tidemark.operators.percentiles import kth_per_measure, kth_smallest, nearest_rank
 from tidemark.operators.reshape import join_on_keys
 from tidemark.plans import hedge as H
+from tidemark.sources import sinks
 from tidemark.sources.snapshots import newest_load, newest_load_per
 from tidemark.sources.tables import Tables, tables
 
@@ -249,3 +251,50 @@ def scenario_set(losses: DataFrame, size: int = SET_SIZE) -> DataFrame:
         if parts == 1:
             return alike.select("scenario", "weight")
         parts = -(-parts // 100)
+
+
+# ---------------------------------------------------------------- pooled distributions
+
+def _input_loads(inputs: H.HedgeInputs) -> str:
+    """The load times of a quarter's inputs, in which a saved distribution of its losses is dated."""
+    slices = (inputs.exposures, inputs.portfolio_map, inputs.hierarchy, inputs.fx, inputs.shocks,
+              inputs.avg_shocks, inputs.gamma)
+    newest = [df.agg(F.max("ingestion_ts").cast("string").alias("t")).select(F.lit(i).alias("i"), "t")
+              for i, df in enumerate(slices)]
+    return "|".join(str(r["t"]) for r in sorted(reduce(DataFrame.unionByName, newest).collect()))
+
+
+def save_loss_distributions(spark: SparkSession, tables_dir: str | Tables, store: str, accuracy: int = 1024) -> int:
+    """Save a sketch of each currency's losses for every quarter end with shocks; returns how many
+    quarters were priced.  A quarter whose inputs have had no new load since is left as it is."""
+    t = tables(spark, tables_dir)
+    saved = sinks.read_or_none(spark, store)
+    done = {tuple(r) for r in saved.select("quarter_end", "loads").distinct().collect()} if saved else set()
+    quarters = [r[0] for r in t.ear_shocks.where("effective_date is not null").select("effective_date").distinct().collect()]
+    priced = 0
+    for quarter in quarters:
+        inputs = H.read_hedge_inputs(spark, t, quarter_end=quarter)
+        loads = _input_loads(inputs)
+        if (quarter, loads) in done:
+            continue
+        sketches = H.summed_losses(H.loss_inputs(spark, inputs)).groupBy(*CURRENCY).agg(
+            F.kll_sketch_agg_double("total", F.lit(accuracy)).alias("losses"))
+        sinks.replace_partitions(sketches.select(F.lit(quarter).alias("quarter_end"), F.lit(loads).alias("loads"), "*"),
+                                 store, "quarter_end")
+        priced += 1
+    return priced
+
+
+def pooled_loss_percentiles(spark: SparkSession, tables_dir: str | Tables, store: str | None = None,
+                            levels: tuple[float, ...] = (0.90, 0.95, 0.99)) -> DataFrame:
+    """Percentiles of each currency's losses over the scenarios of all quarters together.
+
+    They come from the sketches saved in ``store``: when a quarter is added, no older one is priced or
+    read again.  A sketch's rank error is about 0.3 % of the losses; every value is one of them."""
+    store = store or sinks.workspace(spark, "loss-distributions")
+    save_loss_distributions(spark, tables_dir, store)
+    pooled = spark.read.parquet(store).groupBy(*CURRENCY).agg(
+        F.countDistinct("quarter_end").alias("quarters"), F.kll_merge_agg_double("losses").alias("_all"))
+    return pooled.select(*CURRENCY, "quarters", F.kll_sketch_get_n_double("_all").alias("losses"), F.inline(F.array(
+        *[F.struct(F.lit(p).alias("level"), F.kll_sketch_get_quantile_double("_all", F.lit(p)).alias("loss"))
+          for p in levels])))
