@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import math
+import time
 
 import numpy as np
 import pytest
@@ -119,6 +120,27 @@ def test_comments_longer_than_their_article_stay_out():
     assert main_text(page) == "Short."
 
 
+@pytest.mark.parametrize("part", ["section id=comments", "div class=cookie-notice", "footer", "aside", "div class='related posts'"])
+def test_marked_parts_never_win_over_unmarked_text(part):
+    other = f"<{part}><p>{'Much longer than the article is. ' * 50}</p></{part.split()[0]}>"
+    assert main_text(f"<body><div><h1>Fish</h1><p>A short article.</p></div>{other}</body>") == "Fish\n\nA short article."
+    assert main_text(f"<body><form><div><p>A short article.</p></div>{other}</form></body>") == "A short article."
+    assert main_text(f"<body><div></div>{other}</body>").startswith("Much longer")
+
+
+def test_all_articles_side_by_side_stay():
+    page = f"<body><nav>x</nav><article><p>{'One. ' * 90}</p></article><article><p>Two.</p></article></body>"
+    assert main_text(page) == f"{('One. ' * 90).strip()}\n\nTwo."
+
+
+@pytest.mark.parametrize("markup", ["<x>", "<b>", "<div>", "<p>", "<li>", "<nav>", "<td>", "<a href='", "<!--", "</i>", "<b></i>",
+                                    "<div class=menu>"])
+def test_long_pages_take_linear_time(markup):
+    start = time.process_time()
+    main_text(markup * (400_000 // len(markup)) + "</i>" * 50_000 + "text")
+    assert time.process_time() - start < 12  # comparing each tag with all open ones would take minutes
+
+
 def test_short_parts_beside_the_densest_element_stay():
     body = "".join(f"<p>{c * 300}</p>" for c in "abcdefghij")
     menu = "<div>" + "<a href=x>more news today</a> " * 9 + "</div>"

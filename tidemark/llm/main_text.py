@@ -3,15 +3,17 @@
 Every element gets its density: characters outside links for each tag in it.  The element
 whose children's densities sum highest is the core of the page; the lowest density on the
 path from it up to the body is the least that other parts need to be taken along.  A core
-within an ``article`` or ``main`` element stands for all of it.  Without these, the article's
+within an ``article`` or ``main`` element stands for all of it and for other articles beside it.
+Without these, the article's
 container reaches from the core up to where links outweigh the text that would be added; all in
 it is taken, and above it whatever isn't mostly links.
 
 Elements whose name, role, class or id marks them as something else than the article (menus,
 footers, sidebars, adverts, notices, forms, reader comments, scripts) never count.  A page
 header goes too, while a header inside the article stays.  A class marks an element only if its
-whole name does (``cookie-notice``, not ``has-sidebar``).  An element with most of the page's text
-outside links stays whatever its marks, unless an ``article`` or ``main`` stands beside it.
+whole name does (``cookie-notice``, not ``has-sidebar``).  Two kinds of marks are not believed: a
+loose one, such as a form or widget around most of the page's text, unless an ``article`` or ``main``
+stands beside it; and any mark on the longest part of a page that has no unmarked text.
 
 Character references are decoded, white space within a block becomes one space, and blocks
 are joined by an empty line.  Null or empty pages, and pages without text, give an empty
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -52,34 +55,39 @@ MARKS = frozenset(
     "menu modal nav navbar navigation newsletter notice notices overlay pager pagination paywall "
     "popup promo promoted promotion related replies search share sharing sidebar signup skip social "
     "sponsor sponsored subscribe subscription toolbar widget".split())
+#: Marks that also occur on elements around a whole page.
+LOOSE = frozenset("alert banner form header hidden modal overlay paywall widget".split())
 #: Words that may stand beside these in a name without changing what it marks.
 PLACES = frozenset("area bar block bottom box container left link links list main page posts primary "
                    "right secondary section site slot top wrap wrapper".split())
 
 
-def _marked(attrs: str) -> bool:
-    """Whether the attributes of an element mark it as something else than the article."""
+def _marks(attrs: str) -> set[str]:
+    """The words by which its attributes mark an element as something else than the article."""
     for name, value in _ATTR.findall(attrs):
         name = name.lower()
         if name == "hidden":
-            return True
+            return {"hidden"}
         if name in ("class", "id", "role"):
             for whole in value.strip("\"'").lower().split():
                 words = set(_WORD.findall(whole))
                 if words & MARKS and words <= MARKS | PLACES:
-                    return True
-    return False
+                    return words & MARKS
+    return set()
 
 
 class _Page:
     """The elements of a page in document order, and its blocks of text."""
 
     def __init__(self) -> None:
-        self.parent, self.tag, self.marked, self.within = [-1], ["#page"], [False], [False]
+        self.parent, self.tag, self.within = [-1], ["#page"], [False]
+        self.marks: list[set[str]] = [set()]
         self.chars, self.linked, self.tags = [0], [0], [1]
         self.dropped: list[bool] = []
         self.blocks: list[tuple[int, list[tuple[int, str]]]] = []
         self.open, self.links, self.words = [0], 0, []
+        #: Depths of the open elements by name, of those that end an inner search, and of blocks.
+        self.depths: dict[str, list[int]] = defaultdict(list)
 
     def flush(self) -> None:
         if self.words:
@@ -89,25 +97,23 @@ class _Page:
     def start(self, tag: str, attrs: str) -> None:
         if tag not in INLINE:
             self.flush()
-            ends = REPEATED.get(tag, {"p"})
-            for depth in range(len(self.open) - 1, 0, -1):
-                name = self.tag[self.open[depth]]
-                if name in ends:
-                    self.close(depth)
-                    break
-                if name in SCOPES or name == "tr" and tag in ("td", "th"):
-                    break
+            last = max(map(self.last, REPEATED.get(tag, {"p"})))
+            if last > max(self.last("#scope"), self.last("tr") if tag in ("td", "th") else 0):
+                self.close(last)
         if tag in VOID:
             self.tags[self.open[-1]] += 1
             if tag == "br":
                 self.words.append((self.open[-1], " "))
             return
         above = self.open[-1]
-        marked = (tag in DROPPED or tag == "header" and not self.within[above]
-                  or tag not in ("html", "body") and _marked(attrs))
+        if tag in DROPPED or tag == "header" and not self.within[above]:
+            self.marks.append({tag})
+        else:
+            self.marks.append(set() if tag in ("html", "body") else _marks(attrs))
+        for name in self.names(tag):
+            self.depths[name].append(len(self.open))
         self.parent.append(above)
         self.tag.append(tag)
-        self.marked.append(marked)
         self.within.append(self.within[above] or tag in ("article", "main"))
         self.chars.append(0)
         self.linked.append(0)
@@ -115,19 +121,27 @@ class _Page:
         self.open.append(len(self.tag) - 1)
         self.links += tag == "a"
 
+    @staticmethod
+    def names(tag: str) -> list[str]:
+        return [tag, *["#scope"] * (tag in SCOPES), *["#block"] * (tag not in INLINE)]
+
+    def last(self, name: str) -> int:
+        """The depth of the innermost open element of a name, or 0."""
+        return self.depths[name][-1] if self.depths.get(name) else 0
+
     def close(self, depth: int) -> None:
-        self.links -= sum(self.tag[k] == "a" for k in self.open[depth:])
+        for k in self.open[depth:]:
+            self.links -= self.tag[k] == "a"
+            for name in self.names(self.tag[k]):
+                self.depths[name].pop()
         del self.open[depth:]
 
     def end(self, tag: str) -> None:
         if tag not in INLINE:
             self.flush()
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.tag[self.open[depth]] == tag:
-                self.close(depth)
-                return
-            if tag in INLINE and self.tag[self.open[depth]] not in INLINE:
-                return
+        depth = self.last(tag)
+        if depth and not (tag in INLINE and self.last("#block") > depth):
+            self.close(depth)
 
     def text(self, raw: str) -> None:
         text = html.unescape(raw)
@@ -141,17 +155,34 @@ class _Page:
         n = len(self.tag)
         text = [c - a for c, a in zip(self.chars, self.linked)]
         holds = [tag in ("article", "main") for tag in self.tag]
-        under = list(self.marked)
+        under = [bool(m) for m in self.marks]
+        #: The nearest marked element around each one (itself included), and the text right in it.
+        around, own = [0] * n, text[:1] + [0] * (n - 1)
         for k in range(1, n):
             under[k] = under[k] or under[self.parent[k]]
+            around[k] = k if self.marks[k] else around[self.parent[k]]
+            own[around[k]] += text[k]
         beside = any(h and not u for h, u in zip(holds, under))
         for k in range(n - 1, 0, -1):
             text[self.parent[k]] += text[k]
             holds[self.parent[k]] |= holds[k]
+        believed = [bool(m) for m in self.marks]
+        longest = [0] * n  # the longest marked element right in a marked one, or in the page
+        for k in range(1, n):
+            if believed[k]:
+                if self.marks[k] <= LOOSE and 2 * text[k] > text[0] and (holds[k] or not beside):
+                    believed[k] = False
+                    own[around[self.parent[k]]] += own[k]
+                best = longest[around[self.parent[k]]]
+                if text[k] > (text[best] if best else 0):
+                    longest[around[self.parent[k]]] = k
+        k = 0
+        while not own[k] and longest[k]:
+            k = longest[k]
+            believed[k] = False
         self.dropped = [False] * n
         for k in range(1, n):
-            most = 2 * text[k] > text[0] and (holds[k] or not beside)
-            self.dropped[k] = self.dropped[self.parent[k]] or self.marked[k] and not most
+            self.dropped[k] = self.dropped[self.parent[k]] or believed[k]
 
 
 def _core(page: _Page) -> tuple[list[int], list[float], bool]:
@@ -204,7 +235,8 @@ def main_text(markup: str | None) -> str:
         taken[k] = True
     for k, above in enumerate(page.parent):
         if not taken[k]:
-            fits = density[k] >= least or not whole and 2 * page.linked[k] <= page.chars[k]
+            fits = (density[k] >= least or whole and page.tag[k] in ("article", "main")
+                    or not whole and 2 * page.linked[k] <= page.chars[k])
             taken[k] = taken[above] and not page.dropped[k] and (above not in above_container or fits)
     blocks = (" ".join("".join(text for at, text in words if not page.dropped[at]).split())
               for k, words in page.blocks if taken[k])
