@@ -102,6 +102,15 @@ def test_part_of_a_long_passage_is_a_leak(spark):
     assert benchmark_leaks(docs(spark, {1: passage}), bench.limit(0)).count() == 0
 
 
+def test_short_items_and_quotations_may_hold_errors(spark):
+    passage = " ".join(words(random.Random(6), 300))
+    bench = spark.createDataFrame([(1, "the capital of France is Paris"), (2, passage)], "item_id long, text string")
+    texts = {1: "So the capitol of France is Paris, they say.", 2: "The capital of Spain is Madrid.",
+             **{10 + i: f"see {passage[at:at + 130]} there" for i, at in enumerate(range(0, 1600, 37))}}
+    got = benchmark_leaks(docs(spark, texts), bench).collect()
+    assert {r.doc_id for r in got} == set(texts) - {2}
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(1)
     stems = {"aa": words(rng, 80), "bb": [w.translate(str.maketrans("abcdefgh", "mnopqrst")) for w in words(rng, 80)]}
@@ -180,6 +189,20 @@ def test_samples_follow_the_draw_without_replacement(model):
     assert abs(np.mean(total) - 1) < 0.02
 
 
+def test_every_segmentation_is_drawn(model):
+    known = piece_sampling.vocabulary(model)
+    pieces = {known.processor.id_to_piece(i) for i in range(len(known.processor))}
+
+    def ways(text):
+        return sum(ways(text[n:]) for n in range(1, len(text) + 1) if text[:n] in pieces) if text else 1
+
+    for text in ("a", "the", "xq", "cat!"):
+        for key in (1, 2):
+            found = next(piece_sampling.sample([text], [key], 100, known))
+            assert len({tuple(x[0].tolist()) for x in found}) == len(found) == min(100, ways("▁" + text)) > 1
+            assert abs(sum(math.exp(p) for _, p, _ in found) - 1) < 1e-6
+
+
 def test_pieces_decode_to_the_text(spark, model):
     texts = {1: "Some text,  with spaces \n\nand lines", 2: "日本語 \U0001F600 ok\t", 3: "", 4: None, 5: "word " * 3000}
     table = docs(spark, texts)

@@ -10,9 +10,10 @@ document minus position in the passage) that lie within e of each other.
 2. Bands that reach the bound are aligned with the passage, within the band only; an edit
    distance of at most e is a leak.
 
-Items longer than ``span`` characters are searched as spans that overlap by half, so that any
-quotation of one and a half spans holds a whole one.  Spans found one after the other are one
-leak.  Items shorter than ``min_chars`` are looked up as exact sequences of words.  The benchmark is collected in blocks of at most
+Items longer than ``span`` characters are searched as spans that start a quarter of a span apart, so
+that any quotation of one and a quarter spans holds a whole one.  Spans found one after the other are
+one leak.  Items shorter than ``min_chars``, for which the lemma has no bound once a character is
+wrong, are looked up as exact sequences of words.  The benchmark is collected in blocks of at most
 ``block_chars`` characters, each broadcast for one pass over the documents.  Null and empty
 texts match nothing.  Repeated rows are reported like others; equal results are given once.
 """
@@ -101,7 +102,7 @@ def build_index(items: list[tuple[int, str]], edit_rate: float, span: int,
                 counts.setdefault(words[0], set()).add(len(words))
             continue
         last = max(0, len(chars) - span)
-        for start in sorted({*range(0, last, span // 2), last}):
+        for start in sorted({*range(0, last, span // 4), last}):
             part = chars[start:start + span]
             passages.append(Passage(item_id, start, part, int(len(part) * edit_rate)))
     grams = [qgrams(p.chars) for p in passages] or [np.empty(0, np.uint64)]
@@ -233,7 +234,7 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int,
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, edit_rate: float = 0.05,
-                    span: int = 100, min_chars: int = 40, block_chars: int = 4_000_000
+                    span: int = 100, min_chars: int = 2 * Q, block_chars: int = 4_000_000
                     ) -> DataFrame:
     """A row (doc_id, item_id, item_start, edits, text_end, text_key) per document and
     passage of the benchmark (item_id, text) that it holds; text_key is the text's hash."""

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.shared import stored
 
-_NOT_TEXT = r"(?is)<!--.*?-->|<(script|style|title|nav|header|footer|aside)\b.*?</\1\s*>|<[/!a-z][^>]*>"
+#: What isn't closed lasts to the end of the page, so that no part of it is searched twice.
+_NOT_TEXT = (r"(?is)<!--.*?(?:-->|\z)|<(script|style|title|nav|header|footer|aside)\b.*?(?:</\1\s*>|\z)"
+             r"|<[/!a-z][^>]*(?:>|\z)")
 _REPEATED = r"(?<!\S)(\S++)(?:\s++\1(?!\S)){3}"
 _REFERENCES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": " ", "&amp;": "&"}
 

@@ -21,6 +21,7 @@ columns are ignored.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -39,7 +40,7 @@ from tidemark.llm.hashing import mixed
 MODEL_FILE = "piece_bpe_32k.model"
 #: Characters segmented at once, but for longer texts.
 PART_CHARS = 1_000_000
-#: Sets that hold less than exp(-NEGLIGIBLE) of the mass are not opened.
+#: Sets that hold less than exp(-NEGLIGIBLE) of the mass are opened only when no others are left.
 NEGLIGIBLE = 50.0
 _UNIT = re.compile(r"▁*[^▁\n]+|▁+|\n")
 _CHAR_BITS = 21
@@ -98,6 +99,8 @@ class Lattice(NamedTuple):
     share: np.ndarray
     log_share: np.ndarray
     up_to: np.ndarray
+    #: The share of a node's other edges.
+    spare: np.ndarray
 
 
 def lattice(units: list[str], known: Vocabulary) -> Lattice:
@@ -153,8 +156,14 @@ def lattice(units: list[str], known: Vocabulary) -> Lattice:
     total = np.concatenate(([0.0], np.cumsum(share)))
     up_to = total[1:] - total[edges[source]]
     up_to[edges[source + 1] - 1] = 1
+    # Added up rather than taken from 1, so that the smallest shares count.
+    spare, beside = np.zeros(len(share)), 1
+    while (same := source[beside:] == source[:-beside]).any():
+        spare[:-beside] += np.where(same, share[beside:], 0)
+        spare[beside:] += np.where(same, share[:-beside], 0)
+        beside += 1
     return Lattice(last - lengths, edges, source, target, piece, target == last[unit[start]],
-                   share, log_share, up_to)
+                   share, log_share, up_to, spare)
 
 
 def _uniform(key: np.ndarray | int, *parts: np.ndarray | int) -> np.ndarray:
@@ -198,16 +207,20 @@ class _Path:
     turns off at each step (-inf where another path has that set)."""
 
     def __init__(self, g: Lattice, edges: np.ndarray, value: float, turn: int,
-                 barred: list[int], key: int) -> None:
+                 barred: list[int], key: int, negligible: float) -> None:
         self.edges, self.turn, self.barred = edges, turn, barred
         log = g.log_share[edges]
         before = np.cumsum(log) - log
         self.log_prob = float(log.sum())
-        stop = max(turn + 1, int(np.searchsorted(-before, NEGLIGIBLE)))
-        other = 1 - g.share[edges[turn:stop]]
+        stop = max(turn + 1, int(np.searchsorted(-before, negligible)))
+        self.cut = stop < len(edges)
+        other = g.spare[edges[turn:stop]]
         if barred:
-            other[0] -= g.share[barred].sum()
-        open_ = other > 1e-9
+            node = g.source[edges[turn]]
+            left = g.share[g.edges[node]:g.edges[node + 1]].copy()
+            left[np.array([*barred, edges[turn]]) - g.edges[node]] = 0
+            other[0] = left.sum()
+        open_ = other > 0
         rest = before[turn:stop] + np.log(np.where(open_, other, 1))
         noise = -np.log(_uniform(key, np.arange(turn, turn + len(rest))))
         best = rest - np.log(np.exp(rest - value) + noise)
@@ -216,11 +229,11 @@ class _Path:
 
 
 def draw(g: Lattice, walks: list[tuple[np.ndarray, np.ndarray]], lo: int, hi: int, key: int,
-         k: int) -> list[tuple[np.ndarray, float, float]]:
+         k: int, negligible: float = NEGLIGIBLE) -> list[tuple[np.ndarray, float, float]]:
     """Up to k segmentations (edges, log_prob, inclusion) of the text of tokens lo to hi."""
     edges, starts = walks[0]
     value = float(-np.log(-np.log(_uniform(key, -1)))[0])
-    paths = [_Path(g, edges[starts[lo]:starts[hi]], value, 0, [], key)]
+    paths = [_Path(g, edges[starts[lo]:starts[hi]], value, 0, [], key, negligible)]
     while True:
         tops = [(float(p.best.max(initial=-np.inf)), i) for i, p in enumerate(paths)]
         value, i = max(tops, key=lambda t: t[0])
@@ -246,7 +259,9 @@ def draw(g: Lattice, walks: list[tuple[np.ndarray, np.ndarray]], lo: int, hi: in
         edges, starts = walks[len(paths)]
         later = edges[starts[lo + passed + 1]:starts[hi]]
         paths.append(_Path(g, np.concatenate((parent.edges[:turn], own, later)), value, turn,
-                           barred, key + len(paths)))
+                           barred, key + len(paths), negligible))
+    if len(paths) < k and any(p.cut for p in paths):
+        return draw(g, walks, lo, hi, key, k, math.inf)  # only negligible ones are left
     return [(p.edges, p.log_prob, _log_inclusion(p.log_prob - value)) for p in paths]
 
 
