@@ -156,12 +156,13 @@ def lattice(units: list[str], known: Vocabulary) -> Lattice:
     total = np.concatenate(([0.0], np.cumsum(share)))
     up_to = total[1:] - total[edges[source]]
     up_to[edges[source + 1] - 1] = 1
-    # Added up rather than taken from 1, so that the smallest shares count.
-    spare, beside = np.zeros(len(share)), 1
-    while (same := source[beside:] == source[:-beside]).any():
-        spare[:-beside] += np.where(same, share[beside:], 0)
-        spare[beside:] += np.where(same, share[:-beside], 0)
-        beside += 1
+    # Beside an edge that all but fills its node, 1 - share is too coarse: the others are added up.
+    spare, full = 1 - share, share > 1 - 1e-6
+    groups = np.flatnonzero(np.diff(source, prepend=-1))
+    others = np.zeros(len(mass))
+    if len(groups):
+        others[source[groups]] = np.add.reduceat(np.where(full, 0, share), groups)
+    spare[full] = others[source[full]]
     return Lattice(last - lengths, edges, source, target, piece, target == last[unit[start]],
                    share, log_share, up_to, spare)
 
