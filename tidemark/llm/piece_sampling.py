@@ -26,6 +26,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +45,8 @@ PART_CHARS = 1_000_000
 NEGLIGIBLE = 50.0
 _UNIT = re.compile(r"▁*[^▁\n]+|▁+|\n")
 _CHAR_BITS = 21
+_SLOT_BITS = 20
+_SPREAD, _LOW_BITS = 0x1E3779B97F4A7C15, (1 << 62) - 1
 
 
 def model_bytes(folder: str | None = None, name: str = MODEL_FILE) -> bytes:
@@ -77,6 +80,29 @@ class Vocabulary:
         order = np.argsort(keys)
         self.keys, self.next = keys[order], np.array(list(nodes.values()))[order]
         self.piece = np.array(piece)
+        # Most keys are alone in their slot of a hash table; the others are searched for.
+        slot, size = np.unique(self._slot(self.keys), return_counts=True)
+        self.slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self.slots[self._slot(self.keys)] = np.arange(len(self.keys))
+        self.slots[slot[size > 1]] = -1
+        # Byte pieces stand for characters without a piece, which are the least likely.
+        self.log_weight[list(self.bytes.values())] = self.log_weight.min()
+        self.ascii = np.array([self.bytes.get(b, p.unk_id()) for b in range(128)])
+
+    @staticmethod
+    def _slot(keys: np.ndarray) -> np.ndarray:
+        return (keys * _SPREAD & _LOW_BITS) >> (62 - _SLOT_BITS)
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where in ``self.keys`` each key is, if it is there."""
+        place = self.slots[self._slot(keys)]
+        shared = np.flatnonzero(place < 0)
+        place[shared] = np.minimum(np.searchsorted(self.keys, keys[shared]), len(self.keys) - 1)
+        return place
+
+    def spelled(self, chars: np.ndarray) -> np.ndarray:
+        """The byte pieces of characters that need one, -1 - code point of the others."""
+        return np.where(chars < 128, self.ascii[np.minimum(chars, 127)], -1 - chars)
 
 
 @cache
@@ -87,9 +113,10 @@ def vocabulary(model: bytes) -> Vocabulary:
 class Lattice(NamedTuple):
     """The segmentations of distinct units: edges sorted by the node that they leave.
 
-    ``first`` is the first node of each unit, ``edges`` the first edge of each node.  ``piece``
-    is a piece's id, or -1 - code point where a character has none.  ``up_to`` adds up the
-    shares of a node's edges."""
+    Nodes are places in units, those nearest to the end of their unit first; the first ones are
+    the ends.  ``first`` is the first node of each unit, ``edges`` the first edge of each node.
+    ``piece`` is a piece's id, or -1 - code point where a character needs several bytes.
+    ``up_to`` adds up the shares of a node's edges."""
     first: np.ndarray
     edges: np.ndarray
     source: np.ndarray
@@ -104,66 +131,77 @@ class Lattice(NamedTuple):
 
 
 def lattice(units: list[str], known: Vocabulary) -> Lattice:
-    lengths = np.array([len(u) for u in units], np.int64)
-    chars = np.frombuffer("".join(units).encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
-    unit = np.repeat(np.arange(len(units)), lengths)
-    last = np.cumsum(lengths + 1) - 1
-    at = np.arange(len(chars))
-    left = np.cumsum(lengths)[unit] - at
-    state = np.zeros(len(chars), np.int64)
-    found = [(state[:0], state[:0], state[:0])]
-    for width in range(1, int(lengths.max(initial=0)) + 1):
-        keep = left[at] >= width
-        at, state = at[keep], state[keep]
-        key = (state << _CHAR_BITS) | chars[at + width - 1]
-        place = np.minimum(np.searchsorted(known.keys, key), len(known.keys) - 1)
-        hit = known.keys[place] == key
-        if width == 1:
-            alone = np.zeros(len(chars), bool)
-            alone[at[hit]] = known.piece[known.next[place[hit]]] >= 0
-            missing = np.flatnonzero(~alone)
-            found.append((missing, np.ones(len(missing), np.int64), -1 - chars[missing]))
+    lengths = np.fromiter(map(len, units), np.int64, len(units))
+    # With long units first, the units that reach a distance from their end are the first ones,
+    # so that a node is level[distance] + row.
+    order = np.argsort(-lengths, kind="stable")
+    row_of = np.empty_like(order)
+    row_of[order] = np.arange(len(order))
+    reach = len(units) - np.cumsum(np.bincount(lengths, minlength=1))
+    reach = np.concatenate(([len(units)], reach[:-1]))
+    level = np.concatenate(([0], np.cumsum(reach)))
+    far = np.repeat(np.arange(len(reach)), reach)
+    row = np.arange(len(far)) - level[far]
+    text = "".join(sorted(units, key=len, reverse=True)).encode("utf-32-le", "replace")
+    chars = np.zeros(len(far), np.int64)
+    inner = np.arange(len(units), len(far))
+    chars[inner] = np.frombuffer(text, np.uint32)[np.cumsum(lengths[order])[row[inner]] - far[inner]]
+
+    degree = np.zeros(len(far), np.int64)
+    at, ahead, state, found = inner, inner, np.zeros(len(inner), np.int64), []
+    for width in range(1, len(reach)):
+        key = (state << _CHAR_BITS) | chars[ahead]
+        place = known.places(key)
+        hit = np.flatnonzero(known.keys[place] == key)
         at, state = at[hit], known.next[place[hit]]
+        ahead = level[far[at] - width] + row[at]
         piece = known.piece[state]
-        whole = piece >= 0
-        found.append((at[whole], np.full(whole.sum(), width), piece[whole]))
+        whole = np.flatnonzero(piece >= 0)
+        found.append((at[whole], ahead[whole], piece[whole]))
+        degree[at[whole]] += 1
+        if width == 1:
+            alone = inner[degree[inner] == 0]
+            found.insert(0, (alone, level[far[alone] - 1] + row[alone], known.spelled(chars[alone])))
+        longer = np.searchsorted(at, level[width + 1])
+        at, ahead, state = at[longer:], ahead[longer:], state[longer:]
         if not len(at):
             break
+    if found:
+        degree[found[0][0]] += 1
+    edges = np.concatenate(([0], np.cumsum(degree)))
+    target, piece = np.empty(edges[-1], np.int64), np.empty(edges[-1], np.int64)
     # Longer pieces first: they are the likelier ones, which a walk then meets at once.
-    start, width, piece = (np.concatenate(x) for x in zip(*found[::-1]))
-    order = np.argsort(start, kind="stable")
-    start, width, piece = start[order], width[order], piece[order]
+    free = edges[:-1].copy()
+    for start, end, ids in reversed(found):
+        slot = free[start]
+        free[start] += 1
+        target[slot], piece[slot] = end, ids
     weight = np.where(piece >= 0, known.log_weight[np.maximum(piece, 0)], known.log_weight.min())
-    source = start + unit[start]
-    target = source + width
-
-    # Log mass from each node to the end of its unit, nodes nearest to their end first.
-    mass = np.zeros(len(chars) + len(units))
-    far = left[start]
-    far = far.astype(np.uint16) if far.max(initial=0) < 2**16 else far
-    order = np.argsort(far, kind="stable")
-    steps = np.flatnonzero(np.diff(far[order].astype(np.int64), prepend=0, append=0))
-    for lo, hi in zip(steps[:-1], steps[1:]):
-        edge = order[lo:hi]
-        value, node = weight[edge] + mass[target[edge]], source[edge]
-        groups = np.flatnonzero(np.diff(node, prepend=-1))
-        top = np.maximum.reduceat(value, groups)
-        size = np.diff(groups, append=len(edge))
-        mass[node[groups]] = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, size)), groups))
-    log_share = np.minimum(weight + mass[target] - mass[source], 0)
-    share = np.exp(log_share)
-    edges = np.concatenate(([0], np.cumsum(np.bincount(source, minlength=len(mass)))))
+
+    # Log mass from each node to the end of its unit.
+    mass = np.zeros(len(far))
+    share, log_share = np.empty(len(piece)), np.empty(len(piece))
+    for lo, hi in zip(level[1:-1], level[2:]):
+        own, size = slice(edges[lo], edges[hi]), degree[lo:hi]
+        starts = edges[lo:hi] - edges[lo]
+        value = weight[own] + mass[target[own]]
+        top = np.maximum.reduceat(value, starts)
+        part = np.exp(value - np.repeat(top, size))
+        total = np.add.reduceat(part, starts)
+        mass[lo:hi] = top + np.log(total)
+        share[own] = part / np.repeat(total, size)
+        log_share[own] = value - np.repeat(mass[lo:hi], size)
+    np.minimum(log_share, 0, out=log_share)
+    source = np.repeat(np.arange(len(far)), degree)
     total = np.concatenate(([0.0], np.cumsum(share)))
-    up_to = total[1:] - total[edges[source]]
-    up_to[edges[source + 1] - 1] = 1
+    up_to = total[1:] - np.repeat(total[edges[:-1]], degree)
+    up_to[edges[1:][degree > 0] - 1] = 1
     # Beside an edge that all but fills its node, 1 - share is too coarse: the others are added up.
     spare, full = 1 - share, share > 1 - 1e-6
-    groups = np.flatnonzero(np.diff(source, prepend=-1))
-    others = np.zeros(len(mass))
-    if len(groups):
-        others[source[groups]] = np.add.reduceat(np.where(full, 0, share), groups)
-    spare[full] = others[source[full]]
-    return Lattice(last - lengths, edges, source, target, piece, target == last[unit[start]],
+    if len(inner):
+        others = np.add.reduceat(np.where(full, 0, share), edges[inner])
+        spare[full] = others[source[full] - len(units)]
+    return Lattice(level[lengths] + row_of, edges, source, target, piece, target < len(units),
                    share, log_share, up_to, spare)
 
 
@@ -172,7 +210,10 @@ def _uniform(key: np.ndarray | int, *parts: np.ndarray | int) -> np.ndarray:
     h = np.atleast_1d(np.asarray(key)).astype(np.uint64)
     for p in parts:
         h = mixed(h * np.uint64(0x9E3779B97F4A7C15) + np.asarray(p).astype(np.uint64) + np.uint64(1))
-    return ((h >> np.uint64(12)).astype(np.float64) + 0.5) / 2**52
+    u = (h >> np.uint64(12)).astype(np.float64)
+    u += 0.5
+    u /= 2**52
+    return u
 
 
 def _chosen(g: Lattice, node: np.ndarray, u: np.ndarray) -> np.ndarray:
@@ -292,15 +333,13 @@ def _ids(g: Lattice, edges: np.ndarray, known: Vocabulary) -> np.ndarray:
 def sample(texts: list[str], keys: list[int], k: int, known: Vocabulary
            ) -> Iterator[list[tuple[np.ndarray, float, float]]]:
     """For each text up to k encodings (ids, log_prob, log_inclusion)."""
-    numbers: dict[str, int] = {}
-    unit, bounds = [], [0]
-    for text in texts:
-        unit += [numbers.setdefault(u, len(numbers))
-                 for u in _UNIT.findall(known.processor.normalize(text))]
-        bounds.append(len(unit))
-    g = lattice(list(numbers), known)
-    unit, bounds = np.array(unit, np.int64), np.array(bounds)
-    length = np.diff(bounds)
+    words = [_UNIT.findall(known.processor.normalize(text)) for text in texts]
+    length = np.fromiter(map(len, words), np.int64, len(words))
+    bounds = np.concatenate(([0], np.cumsum(length)))
+    units = list(dict.fromkeys(chain.from_iterable(words)))
+    number = dict(zip(units, range(len(units))))
+    unit = np.fromiter(map(number.__getitem__, chain.from_iterable(words)), np.int64, bounds[-1])
+    g = lattice(units, known)
     place = np.arange(len(unit)) - np.repeat(bounds[:-1], length)
     key = np.repeat(np.array(keys, np.uint64), length)
     walks = [walk(g, unit, mixed(key + mixed(place.astype(np.uint64) * np.uint64(k) + np.uint64(j))))
