@@ -196,5 +196,7 @@ def test_turns_of_transcripts(spark):
     assert [(t.role, t.text) for t in got[1].turns] == want
     assert got[1].chat.startswith("<|user|>\nHow?\n<|end|>\n<|assistant|>\nSo.\nNote: more < |user|> text\n<|end|>")
     assert [(got[i].turns, got[i].chat) for i in (2, 3)] == [([], "")] * 2
+    # Form feeds and Unicode line separators are part of the text.
+    assert transcripts.turns_of("User: a\fb\u2028c\r\nd", model) == [{"role": "user", "text": "a\fb\u2028c\nd"}]
     assert transcripts.turns_of("User: hi\nBot: yes", transcripts.learn(table.limit(0))) == [
         {"role": "user", "text": "hi"}, {"role": "assistant", "text": "yes"}]

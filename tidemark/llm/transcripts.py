@@ -35,6 +35,7 @@ SPEAKERS = {
 STATES = [(role, opens) for role in ROLES for opens in (True, False)]
 _MARKER = re.compile(r"\s*(?:#{1,4}\s*(\w+)\s*:?|<\|(\w+)\|>|\[(\w+)\]:?|\*\*(\w+):?\*\*:?|(\w+)\s*:)\s*")
 _MARK = re.compile(r"<(\|\w+\|>)")
+_LINE_END = re.compile(r"\r\n?|\n")
 _SHAPES = 8
 
 
@@ -113,7 +114,7 @@ def turns_of(transcript: str | None, model: np.ndarray) -> list[dict[str, str]]:
     """The turns (role, text) of one transcript."""
     if not (transcript or "").strip():
         return []
-    lines = transcript.strip().splitlines()
+    lines = _LINE_END.split(transcript.strip())
     turns: list[tuple[str, list[str]]] = []
     for line, state in zip(lines, likeliest(observed(lines), model)):
         role, opens = STATES[state]
