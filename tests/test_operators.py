@@ -11,6 +11,7 @@ from tidemark.functions import spline as S
 from tidemark.operators import curves as C
 from tidemark.operators.percentiles import kth_smallest, nearest_rank
 from tidemark.operators.reshape import unpivot_tenors
+from tidemark.plans import hedge
 from tidemark.sources.snapshots import latest_period, newest_load, newest_load_per
 from tidemark.functions.text import int_text, normalize_name
 from tidemark.functions.dates import parse_iso_date
@@ -147,3 +148,12 @@ def test_blend_fixture(spark):
     r = C.blend_spreads(moves, weights).first()
     assert (r.rf_rate_change, r.blended_corporate_spread_change, r.total_rate_change_base) == (10, 15, 25)
     assert (r.total_rate_change_up50, r.total_rate_change_down50) == (75, -25)
+
+
+def test_percentile_scenario_among_equal_totals(spark):
+    rows = [("EQUAL", s, 5.0) for s in range(1, 21)] + [("ONE", 3, 1.0)]
+    rows += [("FALLING", s, -float(s // 10)) for s in range(1, 41)]
+    rep = spark.createDataFrame(rows, "security_currency string, scenario int, total double").repartition(3)
+    # Of 40 falling totals the 38th is the 7th of the nine that are 0.
+    assert {tuple(r) for r in hedge.percentile_scenario_of(rep).collect()} == {
+        ("EQUAL", 19, 5.0), ("ONE", 3, 1.0), ("FALLING", 7, 0.0)}

@@ -38,7 +38,8 @@ def nearest_rank(p: float | str | Decimal, n: Column) -> Column:
 
 def _select(df: DataFrame, by: Sequence[str], value: str, k: str, lo: Column | None,
             hi: Column | None) -> DataFrame:
-    """k-th value per group given pivots (None = unbounded); includes a check column."""
+    """k-th value per group given pivots (None = unbounded), and its place ``_tie`` among the
+    values equal to it."""
     lo = lo if lo is not None else F.lit(None).cast("double")
     hi = hi if hi is not None else F.lit(None).cast("double")
     v = F.col(value)
@@ -58,17 +59,19 @@ def _select(df: DataFrame, by: Sequence[str], value: str, k: str, lo: Column | N
     w_run = w_group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cands = cands.withColumn("_cum", F.sum("_n").over(w_run))
     hit = cands.where((F.col("_cum") >= F.col("_need")) & (F.col("_cum") - F.col("_n") < F.col("_need")))
-    return hit.select(*by, F.col("_v").alias(value))
+    tie = F.col("_need") - (F.col("_cum") - F.col("_n"))
+    return hit.select(*by, F.col("_v").alias(value), tie.alias("_tie"))
 
 
 def kth_smallest(df: DataFrame, by: Sequence[str], value: str, k: str,
                  accuracy: int = DEFAULT_ACCURACY, grid: int = DEFAULT_GRID,
-                 few_groups: bool = False) -> DataFrame:
+                 few_groups: bool = False, tie: str | None = None) -> DataFrame:
     """Per group ``by``, the k-th smallest non-null ``value`` where column ``k`` holds the
     (group-constant) rank.  Groups with fewer than k non-null values, or k < 1, are
     absent.  ``df`` is read three times, so pass a materialized frame when it is costly.
     With ``few_groups`` (as many as currencies, not growing with the data) the pivots are
-    broadcast, and the values are not shuffled on their group."""
+    broadcast, and the values are not shuffled on their group.  A column named ``tie`` tells
+    which of the rows with that value is the k-th, from 1."""
     by = list(by)
     fracs = [i / grid for i in range(grid + 1)]
     eps = 1.0 / accuracy
@@ -90,7 +93,8 @@ def kth_smallest(df: DataFrame, by: Sequence[str], value: str, k: str,
     missing = join_on_keys(pivots.select(*by), first.select(*by), by, "left_anti")
     retry_in = join_on_keys(df, F.broadcast(missing) if few_groups else missing, by, "left_semi")
     retry = _select(retry_in, by, value, k, None, None)
-    return first.unionByName(retry)
+    found = first.unionByName(retry)
+    return found.withColumnRenamed("_tie", tie) if tie else found.drop("_tie")
 
 
 def kth_per_measure(df: DataFrame, by: Sequence[str], measures: Sequence[str], k: str,

@@ -571,15 +571,12 @@ def percentile_scenario_of(rep: DataFrame) -> DataFrame:
     ranked = join_on_keys(rep, F.broadcast(n), by).select(
         "security_currency", "scenario", "total",
         nearest_rank(PERCENTILE, F.col("_n")).alias("_k"))
-    value = kth_smallest(ranked, by, "total", "_k", few_groups=True).withColumnRenamed("total", "_v")
-    tied = join_on_keys(ranked, F.broadcast(value), by)
-    below = (tied.groupBy("security_currency", "_k", "_v")
-             .agg(F.count(F.when(F.col("total") < F.col("_v"), 1)).alias("_below")))
-    at = join_on_keys(tied.where(F.col("total") == F.col("_v")), below.drop("_k", "_v"), by)
-    at = at.select("security_currency", F.col("scenario").cast("double").alias("_s"),
-                   (F.col("_k") - F.col("_below")).alias("_kk"))
+    value = kth_smallest(ranked, by, "total", "_k", few_groups=True, tie="_kk").withColumnRenamed(
+        "total", "_v").checkpoint()  # one row per currency
+    at = join_on_keys(ranked, F.broadcast(value), by).where(F.col("total") == F.col("_v")).select(
+        "security_currency", F.col("scenario").cast("double").alias("_s"), "_kk")
     pick = kth_smallest(at, by, "_s", "_kk", few_groups=True)
-    out = join_on_keys(pick, value, by)
+    out = join_on_keys(pick, F.broadcast(value), by)
     return out.select("security_currency", F.col("_s").cast("bigint").alias("scenario"),
                       F.col("_v").alias("total"))
 
