@@ -179,6 +179,14 @@ def test_pairs_over_blocks_of_positions(spark, block):
     assert got.where("ccy != currency").isEmpty() and set(got.columns) == {"p", "ccy", "currency", "scenario"}
 
 
+def test_pairs_are_dealt_over_tasks_by_their_number(spark):
+    scenarios = spark.range(100).select(F.lit("USD").alias("currency"), F.col("id").alias("scenario"))
+    profile = spark.range(100).select(F.lit("USD").alias("ccy"), F.col("id").alias("p"))
+    got = pair_with_scenarios(profile, "ccy", scenarios, bucket=10, block=10)
+    tasks = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 10_000 and len(tasks) > 40 and max(tasks) < 1000
+
+
 def test_lookups_that_change_the_row_count_are_rejected(spark):
     with pytest.raises(ValueError, match="changed 3 rows to 4"):
         quality.require_same_count(spark.range(3), spark.range(4), "positions")
