@@ -187,6 +187,22 @@ def test_pairs_are_dealt_over_tasks_by_their_number(spark):
     assert sum(tasks) == 10_000 and len(tasks) > 40 and max(tasks) < 1000
 
 
+def test_losses_with_gamma_by_portfolio(spark):
+    keys = "security_currency string, asset_holding string, lowest_level_portfolio_name string, legal_id int"
+    partial = spark.createDataFrame([("CAD", "liability", "P one", 1, 1.0, 2.0), ("CAD", "liability", "P one", 1, 5.0, 3.0),
+                                     ("EUR", "bond", None, 2, 1.0, 7.0)], f"{keys}, tenor double, partial_dv01 double")
+    li = hedge.LossInputs(
+        partial, spark.createDataFrame([("CAD", 1.0, 1, 0.5), ("CAD", 5.0, 1, 2.0), ("CAD", 5.0, 2, 1.0), ("CAD", 9.0, 3, 1.0),
+                                        ("USD", 1.0, 1, 1.0)], "currency string, tenor double, scenario long, shock double"),
+        spark.createDataFrame([("CAD", 1, 2.0)], "currency string, scenario long, avg_shock double"),
+        spark.createDataFrame([("P one", "CAD", 10.0)], "gamma_name string, currency string, gamma double"),
+        partial.limit(0), "portfolio")
+    got = {(r.security_currency, r.scenario): (r.liab_linear, r.liab_gamma, r.liab_total, r.bond, r.total)
+           for r in hedge.losses_from_pairs(hedge.loss_pairs(li)).collect()}
+    assert got == {("CAD", 1): (700.0, 20.0, 720.0, 0.0, 720.0), ("CAD", 2): (300.0, 0.0, 0.0, 0.0, 0.0),
+                   ("EUR", 1): (0.0, 0.0, 0.0, 700.0, 700.0)}
+
+
 def test_lookups_that_change_the_row_count_are_rejected(spark):
     with pytest.raises(ValueError, match="changed 3 rows to 4"):
         quality.require_same_count(spark.range(3), spark.range(4), "positions")
