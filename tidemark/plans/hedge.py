@@ -435,7 +435,8 @@ def incomplete_curves(li: LossInputs) -> DataFrame:
     short = (pair_with_scenarios(curves, "shock_ccy", shock_rows(li.shocks))
              .select("short_curve", "scenario", used.cast("bigint").alias("tenors_used"),
                      expected.cast("bigint").alias("expected"))
-             .where((F.col("tenors_used") != 0) & (F.col("tenors_used") != F.col("expected"))))
+             .where((F.col("tenors_used") != 0) & (F.col("tenors_used") != F.col("expected")))
+             .checkpoint())  # as few as scenarios; counted before they are paired
     return pair_with_scenarios(groups, "curve", short, "short_curve").select(
         *LOSS_KEYS, "scenario", "tenors_used", "expected")
 
