@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import curves, quality
+from tidemark.operators.percentiles import percentile_of_products
 from tidemark.operators.scenarios import pair_with_scenarios
 from tidemark.plans import diagnostics, forecast, hedge, publish
 from tidemark.sources import sinks
@@ -203,6 +204,23 @@ def test_losses_with_gamma_by_portfolio(spark):
                    ("EUR", 1): (0.0, 0.0, 0.0, 700.0, 700.0)}
 
 
+@pytest.mark.parametrize("pilot, margin", [(10_000, 6.0), (40, 6.0), (40, 0.0)])
+def test_percentiles_of_products_are_exact(spark, pilot, margin):
+    factors = {("a", i): [float(i * 37 % 101), float(i % 7)] for i in range(900)} | {("b", 1): [2.0, 1.0]}
+    weights = {(None, "a"): [1.0, -2.0], ("x", "a"): [0.0, 0.0], ("y", "a"): [-1.0, 0.5], ("x", "b"): [3.0, 1.0],
+               ("x", "none"): [1.0, 1.0]}
+    got = percentile_of_products(
+        spark.createDataFrame([(*k, w) for k, w in weights.items()], "name string, key string, weights array<double>"),
+        spark.createDataFrame([(*k, f) for k, f in factors.items()], "key string, scenario long, factors array<double>"),
+        "key", "0.95", pilot=pilot, margin=margin).collect()
+    want = {}
+    for (name, key), w in weights.items():
+        losses = sorted(w[0] * f[0] + w[1] * f[1] for (of, _), f in factors.items() if of == key)
+        if losses:
+            want[name, key] = (len(losses), losses[-(-95 * len(losses) // 100) - 1])
+    assert {(r.name, r.key): (r.n, r.value) for r in got} == want and len(got) == len(want)
+
+
 def test_lookups_that_change_the_row_count_are_rejected(spark):
     with pytest.raises(ValueError, match="changed 3 rows to 4"):
         quality.require_same_count(spark.range(3), spark.range(4), "positions")

@@ -13,20 +13,28 @@ collected or windowed per group in full:
 
 Groups whose pivots would not bracket the k-th value (only possible if the sketch
 missed its bound) are recomputed with an unbounded window, so the result is always exact.
+
+``percentile_of_products`` does the same for values that are products of two tables, which are
+too many to be stored: it works them out twice and keeps only those near the percentile.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from decimal import Decimal
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.reshape import join_on_keys
+from tidemark.operators.scenarios import deal_tiles
 
 DEFAULT_ACCURACY = 10_000
 DEFAULT_GRID = 1_000
+# Scenarios that show about where a percentile lies, at most.
+PILOT = 10_000
 
 
 def nearest_rank(p: float | str | Decimal, n: Column) -> Column:
@@ -127,3 +135,75 @@ def rank_from_top(df: DataFrame, by: Sequence[str], value: str, out: str,
     ranks = join_on_keys(within, F.broadcast(higher), [*by, "_part"]).select(
         *by, value, (1 + F.col("_above") + F.col("_higher")).cast("int").alias(out))
     return join_on_keys(df, ranks, [*by, value])
+
+
+def percentile_of_products(weights: DataFrame, scenarios: DataFrame, key: str, p: float | str | Decimal,
+                           pilot: int = PILOT, margin: float = 6.0) -> DataFrame:
+    """``weights`` with the number ``n`` of scenarios that have its ``key``, and ``value``, the exact
+    nearest-rank ``p`` percentile of the dot products of its ``weights`` with their ``factors``.
+
+    About ``pilot`` scenarios of a key give bounds, ``margin`` standard errors around the percentile.
+    Then all scenarios are counted below the bounds and listed between them, tile by tile.  Rows
+    whose bounds miss the percentile are listed in full.  Rows without scenarios are absent."""
+    names = weights.columns
+    scenarios = scenarios.select(key, "scenario", "factors").checkpoint()
+    sizes = F.broadcast(scenarios.groupBy(key).agg(F.count("*").alias("n")))  # as few as the keys
+    rows = weights.join(sizes, key).withColumn("k", nearest_rank(p, F.col("n")))
+    few = scenarios.join(sizes, key).where(
+        F.pmod(F.xxhash64(F.lit("pilot"), "scenario"), F.ceil(F.col("n") / pilot)) == 0).drop("n")
+    kinds = ", ".join(f"`{c}` {t}" for c, t in rows.dtypes)
+    columns = rows.columns
+
+    def products(part: pd.DataFrame, scenarios: pd.DataFrame) -> Iterator[np.ndarray]:
+        # Each is added up in the same order whatever the other rows, so both passes get the same.
+        factors = np.stack(scenarios["factors"].to_list(), axis=1)
+        for row in part["weights"]:
+            yield (factors * row[:, None]).sum(axis=0)
+
+    def bounds(part: pd.DataFrame, scenarios: pd.DataFrame) -> pd.DataFrame:
+        low, high = [], []
+        if len(scenarios):
+            for values, k, n in zip(products(part, scenarios), part["k"], part["n"]):
+                m = len(values)
+                error = 0 if m == n else margin * np.sqrt(m * (k / n) * (1 - k / n)) + 1
+                first, last = int(np.floor(k / n * m - 1 - error)), int(np.ceil(k / n * m - 1 + error))
+                values.sort()
+                low.append(values[first] if first >= 0 else -np.inf)
+                high.append(values[last] if last < m else np.nan)
+        else:
+            low, high = [-np.inf] * len(part), [np.nan] * len(part)
+        return part[columns].assign(low=low, high=high)
+
+    def near(part: pd.DataFrame, scenarios: pd.DataFrame) -> pd.DataFrame:
+        below, values, counts = [], [], []
+        if not len(scenarios):
+            return part[:0][columns].assign(below=0, values=None, counts=None)
+        for found, low, high in zip(products(part, scenarios), part["low"], part["high"]):
+            under = found < low
+            value, count = np.unique(found[~under & ~(found > high)], return_counts=True)
+            below.append(int(under.sum()))
+            values.append(value)
+            counts.append(count)
+        return part[columns].assign(below=below, values=values, counts=counts)
+
+    def cogrouped(left: DataFrame, right: DataFrame, work, more: str, **sizes: int) -> DataFrame:
+        left, right = deal_tiles(left, key, right, key, **sizes)
+        return left.groupBy("_tile").cogroup(right.groupBy("_tile")).applyInPandas(work, f"{kinds}, {more}")
+
+    def select(bounded: DataFrame) -> DataFrame:
+        listed = cogrouped(bounded, scenarios, near, "below long, values array<double>, counts array<long>")
+        merged = listed.groupBy(*columns).agg(
+            (F.col("k") - F.sum("below")).alias("need"),
+            F.array_sort(F.flatten(F.collect_list(F.arrays_zip("values", "counts")))).alias("near"))
+        start = F.struct(F.col("need").alias("left"), F.lit(None).cast("double").alias("value"))
+        place = F.aggregate("near", start, lambda at, e: F.when(at["left"] > 0, F.struct(
+            (at["left"] - e["counts"]).alias("left"), e["values"].alias("value"))).otherwise(at))
+        return merged.withColumn("place", place).select(
+            *columns, F.when(F.col("place.left") <= 0, F.col("place.value")).alias("value"))
+
+    found = select(cogrouped(rows, few, bounds, "low double, high double", bucket=2 * pilot).checkpoint()).checkpoint()
+    missed = found.where(F.col("value").isNull())
+    if not missed.isEmpty():
+        unbounded = missed.drop("value").withColumns({"low": F.lit(float("-inf")), "high": F.lit(float("nan"))})
+        found = found.where(F.col("value").isNotNull()).unionByName(select(unbounded))
+    return found.select(*names, "n", "value")

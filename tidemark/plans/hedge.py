@@ -27,7 +27,7 @@ from tidemark.functions.text import clean_code, int_text, normalize_name
 from tidemark.operators import lookups as L
 from tidemark.operators import quality as Q
 from tidemark.operators.percentiles import (kth_per_measure, kth_smallest, nearest_rank,
-                                            rank_from_top)
+                                            percentile_of_products, rank_from_top)
 from tidemark.operators.reshape import join_on_keys, tenor_columns, unpivot_tenors
 from tidemark.operators.scenarios import (convexity_term, dot_shock, leg_totals, pair_with_scenarios,
                                           shock_rows, tenor_cells, tenor_profile)
@@ -626,13 +626,34 @@ def portfolio_loss_percentile(spark: SparkSession, tables_dir: str | Tables,
     """95th-percentile total and liability total per currency and portfolio."""
     inp = read_hedge_inputs(spark, tables_dir, run_date)
     validate_hedge_inputs(inp)
+    li = loss_inputs(spark, inp)
     by = ["security_currency", "lowest_level_portfolio_name"]
-    s = summed_losses(loss_inputs(spark, inp), tuple(by)).select(
-        *by, "scenario", "liab_total", "total").checkpoint()
-    rep = percentile_report(s, by, measures=("liab_total", "total"))
-    n = s.groupBy(*by).agg(F.count(F.lit(1)).alias("scenarios"))
-    out = join_on_keys(rep, n, by)
-    return out.select(*by, "scenarios", "liab_total", "total")
+    tenors = _tenors(li)
+    h, liability = F.col("asset_holding"), F.col("asset_holding") == "liability"
+
+    def amounts(held: Column) -> Column:
+        return F.array(*[F.lit(100.0) * F.sum(F.when(held & (F.round("tenor", 6) == t), F.col("partial_dv01"))
+                                              .otherwise(0.0)) for t in tenors])
+
+    # Every position has each tenor of the feed, so all its liability groups count in a scenario
+    # with a shock at any of them.
+    gamma = (_with_gamma(li.partial.where(liability).select(*LOSS_KEYS).distinct(), li)
+             .groupBy(*by).agg(F.sum("gamma").alias("gamma")))
+    profile = _resolve(join_on_keys(li.partial.groupBy(*by).agg(
+        amounts(liability).alias("liab_total"),
+        amounts(h.isin("liability", "bond", "bank")).alias("total")), gamma, by, "left"), li)
+    key = F.concat_ws("|", "shock_ccy", "avg_ccy").alias("key")
+    weights = profile.select(*by, key, F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"),
+                 F.concat(m, F.array(F.coalesce("gamma", F.lit(0.0)))).alias("weights"))
+        for m in ("liab_total", "total")])))
+    cells = [F.try_element_at("shock_map", F.lit(t)) for t in tenors]
+    convexity = convexity_term(F.col("avg_shock"), F.lit(1.0))
+    scenarios = _scenario_rows(li, profile).where(F.coalesce(*cells).isNotNull()).select(
+        key, "scenario", F.array(*[F.coalesce(c, F.lit(0.0)) for c in [*cells, convexity]]).alias("factors"))
+    found = percentile_of_products(weights.checkpoint(), scenarios, "key", PERCENTILE)
+    return (found.groupBy(*by, F.col("n").alias("scenarios"))
+            .pivot("measure", ["liab_total", "total"]).agg(F.first("value")))
 
 
 def gamma_multiplicity(spark: SparkSession, tables_dir: str | Tables,
