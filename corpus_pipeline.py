@@ -16,7 +16,7 @@ LEAST_WORDS = 5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with letters, but for long texts that are torn between languages.
+    """The documents with letters, but for those torn between languages or in an unknown one.
 
     Null texts and texts without letters go.  Repeated rows are judged alike."""
     known = language.learn(docs)

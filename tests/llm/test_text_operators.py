@@ -136,10 +136,11 @@ def test_clean_documents_pass_the_language_stage(spark):
                                       "doc_id long, text string, lang string")
         kept = corpus_pipeline.known_language(spark, table, "").collect()
         assert sorted(r.doc_id for r in kept) == [0, 1, 2]
-    # Two languages learned from the same texts: a long text fits both alike.
+    # Two languages learned from the same texts: a text fits both alike, unless it's a few words.
     same = language._compressors(dict.fromkeys(("aa", "bb"), b"some words of a language"))
     long = " ".join(words(random.Random(3), 900))
-    assert not language.is_clear(long, same) and language.is_clear(long[:300], same)
+    assert not language.is_clear(long, same) and not language.is_clear(long[:300], same)
+    assert language.is_clear(long[:15], same)
 
 
 def test_licence_phrases_and_notices(spark):
