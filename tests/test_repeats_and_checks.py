@@ -221,6 +221,24 @@ def test_percentiles_of_products_are_exact(spark, pilot, margin):
     assert {(r.name, r.key): (r.n, r.value) for r in got} == want and len(got) == len(want)
 
 
+@pytest.mark.parametrize("odd", [3.0, float("nan")])
+def test_pairs_are_plain_products_and_missing_shocks_add_nothing(spark, capsys, odd):
+    keys = "security_currency string, asset_holding string, lowest_level_portfolio_name string, legal_id int"
+    partial = spark.createDataFrame([("USD", "bond", "P", 1, 1.0, 2.0), ("USD", "bond", "P", 1, 5.0, odd),
+                                     ("USD", "bank", "P", 2, 5.0, 4.0)], f"{keys}, tenor double, partial_dv01 double")
+    li = hedge.LossInputs(
+        partial, spark.createDataFrame([("USD", 1.0, 1, 0.5), ("USD", 5.0, 1, None), ("USD", 1.0, 2, float("inf")), ("USD", 5.0, 2, 1.0)],
+                                       "currency string, tenor double, scenario long, shock double"),
+        spark.createDataFrame([], "currency string, scenario long, avg_shock double"),
+        spark.createDataFrame([], "gamma_name string, currency string, gamma double"), partial.limit(0), "portfolio")
+    losses = hedge.losses_from_pairs(hedge.loss_pairs(li))
+    got = {(r.legal_id, r.scenario): str(r.total) for r in losses.collect()}
+    assert got == {(1, 1): "100.0", (1, 2): "inf" if odd == 3 else "nan", (2, 2): "400.0"}
+    losses.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "SortMergeJoin [_tile" in line]
+    assert joins and all(line.endswith("Inner") for line in joins)  # no condition to check for each pair
+
+
 def test_lookups_that_change_the_row_count_are_rejected(spark):
     with pytest.raises(ValueError, match="changed 3 rows to 4"):
         quality.require_same_count(spark.range(3), spark.range(4), "positions")
